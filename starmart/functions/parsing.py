@@ -74,40 +74,34 @@ def parse_date(c: Column | str) -> Column:
     )
 
 
+def _two(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
 def parse_time(c: Column | str) -> Column:
     """A clock time as canonical text ``HH:mm:ss``, plus ``.fraction`` when non-zero.
 
     Accepts ``H:mm``, ``H:mm:ss`` and ``H:mm:ss.f...`` with hours 0-23, and
-    ``h:mm[:ss] AM/PM`` with hours 1-12. Anything else gives NULL.
+    ``h:mm[:ss] AM/PM`` with hours 1-12. Anything else gives NULL. One
+    pattern test picks the form; the parts are then split, not re-matched.
     """
     col = _col(c)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(col, pattern, idx)
-
     is24 = col.rlike(TIME_24H)
-    is12 = col.rlike(TIME_12H)
-    h24 = part(TIME_24H, 1).cast("int")
-    m24 = part(TIME_24H, 2).cast("int")
-    s24 = F.coalesce(F.nullif(part(TIME_24H, 3), F.lit("")).cast("int"), F.lit(0))
-    frac = F.regexp_replace(part(TIME_24H, 4), "0+$", "")
-    h12 = part(TIME_12H, 1).cast("int")
-    m12 = part(TIME_12H, 2).cast("int")
-    s12 = F.coalesce(F.nullif(part(TIME_12H, 3), F.lit("")).cast("int"), F.lit(0))
-    pm = F.upper(part(TIME_12H, 4)) == F.lit("PM")
-    ok24 = is24 & (h24 <= 23) & (m24 <= 59) & (s24 <= 59)
-    ok12 = is12 & (h12 >= 1) & (h12 <= 12) & (m12 <= 59) & (s12 <= 59)
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
-    return (
-        F.when(
-            ok24,
-            F.concat(
-                F.format_string("%02d:%02d:%02d", h24, m24, s24),
-                F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-            ),
-        )
-        .when(ok12, F.format_string("%02d:%02d:%02d", hour12, m12, s12))
+    is12 = ~is24 & col.rlike(TIME_12H)
+    body = F.when(is24, col).when(is12, F.substring(col, 1, F.length(col) - 2))
+    parts = F.split(F.trim(body), "[:.]")
+    h = F.try_element_at(parts, F.lit(1)).cast("int")
+    m = F.try_element_at(parts, F.lit(2)).cast("int")
+    s = F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0))
+    frac = F.regexp_replace(F.coalesce(F.try_element_at(parts, F.lit(4)), F.lit("")), "0+$", "")
+    pm = F.upper(F.substring(col, -2, 2)) == F.lit("PM")
+    hour = F.when(is12, (h % 12) + F.when(pm, 12).otherwise(0)).otherwise(h)
+    ok = (m <= 59) & (s <= 59) & F.when(is12, (h >= 1) & (h <= 12)).otherwise(h <= 23)
+    text = F.concat(
+        _two(hour), F.lit(":"), _two(m), F.lit(":"), _two(s),
+        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
     )
+    return F.when((is24 | is12) & ok, text)
 
 
 def has_fraction(time_text: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -89,21 +89,30 @@ def width_violations(df: DataFrame, table: str) -> DataFrame:
     return _union(parts)
 
 
-def fact_key_problems(new_rows: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Reasons new fact rows may not be appended: repeated, NULL or existing ids, dangling keys."""
+def too_wide(table: str) -> Column:
+    """True for a row of ``table`` with any value longer than its declared width."""
+    cond = F.lit(False)
+    for col, width in schemas.DIMENSION_WIDTHS.get(table, {}).items():
+        cond = cond | F.coalesce(code_point_length(F.col(col)) > width, F.lit(False))
+    return cond
+
+
+def fact_key_problems(new_rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Reasons new fact rows may not be appended: repeated or NULL ids, over-long ids, dangling keys.
+
+    Rows already in the fact cannot appear: new rows come from an anti join
+    against it. The checks here need no join with the existing fact.
+    """
     pk = primary_key_violations(new_rows, "sales_fact", "invoice_id").select(
         F.lit("primary_key").alias("problem"), F.col("key_value").alias("detail")
     )
-    clash = new_rows.select("invoice_id").join(fact.select("invoice_id"), "invoice_id", "left_semi").select(
-        F.lit("already_loaded").alias("problem"), F.col("invoice_id").alias("detail")
-    )
     long_ids = new_rows.where(code_point_length("invoice_id") > schemas.FACT_INVOICE_ID_WIDTH).select(
         F.lit("invoice_id_width").alias("problem"), F.col("invoice_id").alias("detail")
     )
     fk = foreign_key_check(new_rows, dims).select(
         F.lit("foreign_key").alias("problem"), F.concat_ws(":", "column_name", F.col("id").cast("string")).alias("detail")
     )
-    return _union([pk, clash, long_ids, fk])
+    return _union([pk, long_ids, fk])
 
 
 def max_length_check(lines: DataFrame, tokens: list[str] | None = None) -> DataFrame:

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators import checks
 from starmart.operators.dimensions import max_id, new_members
-from starmart.operators.facts import candidates, insert_new
+from starmart.operators.facts import candidates, insert_new_from
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.landing import (
     accepted_rows,
@@ -34,7 +35,7 @@ from starmart.operators.landing import (
     rejected_files,
 )
 from starmart.operators.staging import cleaned_wide, stage
-from starmart.sources.storage import Warehouse
+from starmart.sources.storage import Warehouse, new_load_id
 from starmart.sources.tables import Feed
 
 
@@ -70,31 +71,42 @@ def _declared_columns(table: str) -> list[str]:
     return schemas.DIMENSION_BY_NAME[table.removesuffix("_dim")].columns
 
 
+def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` counting its rows as a side effect of the action that consumes it."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[LoadReport, DataFrame]:
-    """Append the feed's accepted files to the raw table.
+    """Append the feed's accepted files to the raw table under a new ``load_id``.
 
-    Returns the counts and this run's landed rows (as written to the run's
-    scratch folder), so a caller can stage only what this run brought.
+    The refused files are written first (to this load's quarantine), then
+    the accepted rows are appended in one pass that also counts them. Every
+    file a load appends holds one ``load_id`` only, so reading this load's
+    rows back - to stage a single batch - skips other loads' files on their
+    Parquet statistics.
     """
     wh.ensure(["raw_sales_data"])
     spark = wh.spark
+    load_id = new_load_id()
     converted = convert_lines(eligible_lines(feed.lines, feed.files), tokens)
 
     quarantine_path = wh.scratch("quarantine")
-    rejected_files(converted).write.parquet(quarantine_path)
+    rejected_files(converted).withColumn("load_id", F.lit(load_id)).write.parquet(quarantine_path)
     rejected = spark.read.parquet(quarantine_path)
-    wh.append(rejected, "landing_quarantine")
+    rejected.write.mode("append").parquet(wh.path("landing_quarantine"))
 
-    batch_path = wh.scratch("landed")
-    accepted_rows(converted, broadcast_if_small(rejected)).write.parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
+    accepted, obs = observed_rows(
+        accepted_rows(converted, broadcast_if_small(rejected.select("file_path"))).withColumn("load_id", F.lit(load_id))
+    )
+    accepted.write.mode("append").parquet(wh.path("raw_sales_data"))
 
     report = LoadReport()
     report.counts["files_listed"] = feed.files.count()
     report.counts["files_eligible"] = classify_files(feed.files).where("eligible").count()
     report.counts["files_rejected"] = rejected.count()
-    report.counts["raw_rows"] = batch.count()
-    wh.append(batch, "raw_sales_data")
+    report.counts["raw_rows"] = obs.get["rows"]
+    batch = wh.read("raw_sales_data").where(F.col("load_id") == load_id)
     return report, batch
 
 
@@ -106,15 +118,16 @@ def raw_snapshot(wh: Warehouse) -> DataFrame:
 
 
 def stage_tables(wh: Warehouse, raw: DataFrame, names: list[str] | None = None) -> LoadReport:
-    """Replace the staging tables with slices of ``raw`` and count their rows.
+    """Replace the staging tables with slices of ``raw`` and count their rows while writing.
 
     ``raw`` is resolved once, so every slice sees the same files; each slice
     reads only its own columns of the snapshot.
     """
     report = LoadReport()
     for name in names or schemas.STAGING_TABLES:
-        written = wh.write(stage(raw, name), name)
-        report.counts[name] = written.count()
+        sliced, obs = observed_rows(stage(raw.drop("load_id"), name))
+        sliced.write.mode("overwrite").parquet(wh.path(name))
+        report.counts[name] = obs.get["rows"]
     return report
 
 
@@ -148,32 +161,40 @@ def refresh_dimensions(
         path = wh.scratch(spec.table)
         new_members(staged, existing, spec, start).write.parquet(path)
         fresh = wh.spark.read.parquet(path)
-        report.width_violations += checks.width_violations(fresh, spec.table).count()
-        report.new_members[spec.name] = fresh.count()
-        if report.new_members[spec.name] or target_mode == "overwrite":
+        added, too_wide = fresh.agg(
+            F.count(F.lit(1)), F.count(F.when(checks.too_wide(spec.table), 1))
+        ).first()
+        report.new_members[spec.name] = added
+        report.width_violations += too_wide
+        if added or target_mode == "overwrite":
             fresh.write.mode(target_mode).parquet(wh.path(spec.table))
     return report
 
 
 def load_fact(wh: Warehouse, raw: DataFrame) -> tuple[LoadReport, DataFrame]:
-    """Append one fact row per invoice the fact lacks; return the counts and the new rows."""
+    """Append one fact row per invoice the fact lacks; return the counts and the new rows.
+
+    New rows go to the run's scratch folder first; keys are checked there
+    and only then appended, so a refused or interrupted load writes nothing.
+    """
     wh.ensure(["sales_fact"])
     wide = cleaned_wide(raw)
     dims = {s.name: broadcast_if_small(wh.read(s.table)) for s in schemas.DIMENSIONS}
     fact = wh.read("sales_fact")
     report = LoadReport()
-    report.counts["candidate_rows"] = candidates(wide).count()
     report.counts["fact_before"] = fact.count()
 
     path = wh.scratch("fact_new")
-    insert_new(wide, dims, fact).write.parquet(path)
+    cands, obs = observed_rows(candidates(wide))
+    insert_new_from(cands, dims, fact).write.parquet(path)
     new_rows = wh.spark.read.parquet(path)
+    report.counts["candidate_rows"] = obs.get["rows"]
 
-    problems = checks.fact_key_problems(new_rows, fact, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS})
+    problems = checks.fact_key_problems(new_rows, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS})
     if not problems.isEmpty():
         raise LoadError("fact load refused: key checks failed")
     report.counts["fact_inserted"] = new_rows.count()
-    wh.append(new_rows, "sales_fact")
+    new_rows.write.mode("append").parquet(wh.path("sales_fact"))
     report.counts["fact_after"] = report.counts["fact_before"] + report.counts["fact_inserted"]
     return report, new_rows
 

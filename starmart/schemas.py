@@ -83,7 +83,7 @@ RAW_OUTPUT_COLUMNS = LINE_COLUMNS + RAW_FIELDS
 RAW_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(c, RAW_TYPES[c]) for c in RAW_FIELDS]
-    + [T.StructField("file_arrived_at", T.TimestampType())]
+    + [T.StructField("file_arrived_at", T.TimestampType()), T.StructField("load_id", T.StringType())]
 )
 
 # Widths declared by the warehouse (characters, trailing spaces ignored).

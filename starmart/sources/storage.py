@@ -9,10 +9,10 @@ folder is configured, is a local temporary folder used instead.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
@@ -44,6 +44,19 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{storage_root(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked of the cluster's file system (no job, no exception)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def new_load_id() -> str:
+    """An id for one load: sortable by time, unique across runs."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables of one warehouse as Parquet folders under ``root``."""
@@ -62,11 +75,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+        return path_exists(self.spark, self.path(table))
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
         """Write a table and return it as read back from storage."""

@@ -36,9 +36,22 @@ class Feed:
     files: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores.
+
+    Parsing and cleaning are CPU-bound and run in the scan's tasks; a feed
+    stored in a few large row groups would leave most cores idle. A large
+    feed already has far more splits than cores and is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, source_dir: str) -> Feed:
     return Feed(
-        lines=read_table(spark, source_dir, "pos_rows"),
+        lines=spread(read_table(spark, source_dir, "pos_rows")),
         files=read_table(spark, source_dir, "feed_files"),
     )
 
