@@ -6,7 +6,7 @@ can count failures as "present before, NULL after" in one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import DEC_SQL
@@ -104,6 +104,45 @@ def parse_time(c: Column | str) -> Column:
     return F.when((is24 | is12) & ok, text)
 
 
+def with_parsed_time(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` with ``target`` = ``parse_time(source)``, computed in stages.
+
+    Inside one expression the pattern test and the split sit in several
+    ``CASE`` branches, where common-subexpression elimination cannot share
+    them. Here each stage is its own projected column, which the optimizer
+    keeps un-inlined because it is referenced more than once, so every
+    pattern runs once per value.
+    """
+    col = F.col(source)
+    staged = df.withColumns(
+        {
+            "_t_ampm": F.when(col.rlike(TIME_12H), F.upper(F.substring(col, -2, 2))),
+            "_t_24": col.rlike(TIME_24H),
+        }
+    )
+    body = F.when(F.col("_t_ampm").isNotNull(), F.substring(col, 1, F.length(col) - 2)).when(F.col("_t_24"), col)
+    staged = staged.withColumn("_t_parts", F.split(F.trim(body), "[:.]"))
+    parts = F.col("_t_parts")
+    staged = staged.withColumns(
+        {
+            "_t_h": F.try_element_at(parts, F.lit(1)).cast("int"),
+            "_t_m": F.try_element_at(parts, F.lit(2)).cast("int"),
+            "_t_s": F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)),
+            "_t_f": F.regexp_replace(F.coalesce(F.try_element_at(parts, F.lit(4)), F.lit("")), "0+$", ""),
+        }
+    )
+    h, m, sec, frac, ampm = (F.col(c) for c in ["_t_h", "_t_m", "_t_s", "_t_f", "_t_ampm"])
+    is12 = ampm.isNotNull()
+    hour = F.when(is12, (h % 12) + F.when(ampm == "PM", 12).otherwise(0)).otherwise(h)
+    ok = (m <= 59) & (sec <= 59) & F.when(is12, (h >= 1) & (h <= 12)).otherwise(h <= 23)
+    text = F.concat(
+        _two(hour), F.lit(":"), _two(m), F.lit(":"), _two(sec),
+        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+    )
+    valid = (F.col("_t_24") | is12) & ok
+    return staged.withColumn(target, F.when(valid, text)).drop("_t_ampm", "_t_24", "_t_parts", "_t_h", "_t_m", "_t_s", "_t_f")
+
+
 def has_fraction(time_text: Column | str) -> Column:
     """True when a canonical time carries fractional seconds."""
     return F.instr(_col(time_text), ".") > 0

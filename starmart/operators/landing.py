@@ -18,16 +18,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.labels import code_point_length
+from starmart.operators.joins import broadcast_if_small
 from starmart.functions.parsing import (
     NULL_TOKENS,
     null_if_token,
     parse_date,
     parse_decimal,
-    parse_time,
     parse_whole,
+    with_parsed_time,
 )
 
 LANDING_FOLDER = "incoming"
@@ -72,29 +74,28 @@ def csv_folder_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def eligible_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the files landing reads, with their file's arrival time for feed order."""
+    """Lines of the files landing reads, with their file's arrival time for feed order.
+
+    The file list is broadcast when its row count is under the limit, so the
+    lines are never shuffled by file - a file holding a third of all lines
+    would otherwise land in one task.
+    """
     chosen = classify_files(files).where("eligible").select(
         "file_path", F.col("arrived_at").alias("file_arrived_at")
     )
-    return lines.join(chosen, "file_path", "inner")
+    return lines.join(broadcast_if_small(chosen), "file_path", "inner")
 
 
-def _converted(field: str, text: Column) -> tuple[Column, Column]:
-    """(typed value, failed) for one raw field whose null tokens are already NULL."""
+def _typed(field: str, text: Column) -> Column:
+    """The raw-typed value of one field whose null tokens are already NULL (time is handled apart)."""
     kind = schemas.RAW_TYPES[field]
-    if field == "invoice_id":
-        return text, code_point_length(text) > schemas.INVOICE_ID_WIDTH
     if field == "quantity":
-        value = parse_whole(text)
-    elif field == "date":
-        value = parse_date(text)
-    elif field == "time":
-        value = parse_time(text)
-    elif kind == schemas.DEC:
-        value = parse_decimal(text)
-    else:
-        return text, F.lit(False)
-    return value, text.isNotNull() & value.isNull()
+        return parse_whole(text)
+    if field == "date":
+        return parse_date(text)
+    if kind == schemas.DEC:
+        return parse_decimal(text)
+    return text
 
 
 def convert_lines(lines: DataFrame, tokens: list[str] | None = None) -> DataFrame:
@@ -102,20 +103,33 @@ def convert_lines(lines: DataFrame, tokens: list[str] | None = None) -> DataFram
 
     Each field of each line counts at most once. Columns other than the 17
     fields and the extra field (file path, line number, arrival) pass through.
+    The work is staged - texts, then typed values, then failure flags - so
+    each parse runs once per value.
     """
     tokens = NULL_TOKENS if tokens is None else tokens
-    typed, failures = {}, []
-    for field in schemas.RAW_FIELDS:
-        value, failed = _converted(field, null_if_token(F.col(field), tokens))
-        typed[field] = value.alias(field)
-        failures.append(F.when(failed, 1).otherwise(0))
-    extra = null_if_token(F.col(schemas.EXTRA_FIELD), tokens) if schemas.EXTRA_FIELD in lines.columns else F.lit(None)
-    failures.append(F.when(extra.isNotNull(), 1).otherwise(0))
+    keep = [c for c in lines.columns if c not in schemas.RAW_FIELDS and c != schemas.EXTRA_FIELD]
+    extra = F.col(schemas.EXTRA_FIELD) if schemas.EXTRA_FIELD in lines.columns else F.lit(None).cast("string")
+    texts = lines.select(
+        *keep,
+        *[null_if_token(F.col(c), tokens).alias(f"_x_{c}") for c in schemas.RAW_FIELDS],
+        null_if_token(extra, tokens).alias("_x_extra"),
+    )
+    texts = with_parsed_time(texts, "_x_time", "time")
+    typed = texts.select(
+        *keep,
+        *[(F.col("time") if c == "time" else _typed(c, F.col(f"_x_{c}"))).alias(c) for c in schemas.RAW_FIELDS],
+        *[F.col(f"_x_{c}") for c in schemas.RAW_FIELDS],
+        "_x_extra",
+    )
+    failures = [F.when(code_point_length(F.col("_x_invoice_id")) > schemas.INVOICE_ID_WIDTH, 1).otherwise(0)]
+    for c in schemas.RAW_FIELDS:
+        if schemas.RAW_TYPES[c] != T.StringType() or c == "time":
+            failures.append(F.when(F.col(f"_x_{c}").isNotNull() & F.col(c).isNull(), 1).otherwise(0))
+    failures.append(F.when(F.col("_x_extra").isNotNull(), 1).otherwise(0))
     bad = failures[0]
     for f in failures[1:]:
         bad = bad + f
-    keep = [c for c in lines.columns if c not in schemas.RAW_FIELDS and c != schemas.EXTRA_FIELD]
-    return lines.select(*keep, *typed.values(), bad.alias("bad_values"))
+    return typed.select(*keep, *schemas.RAW_FIELDS, bad.alias("bad_values"))
 
 
 def rejected_files(converted: DataFrame) -> DataFrame:

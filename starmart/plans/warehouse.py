@@ -60,9 +60,17 @@ class LoadReport:
 
 
 def seed_from(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Copy existing warehouse tables into ``wh`` (a fresh run folder)."""
+    """Start ``wh`` (a fresh run folder) from an existing warehouse.
+
+    The fact becomes a read-only base that loads append to - it grows with
+    the data and is never copied. Dimensions, small and of fixed size, are
+    copied so that every mode, ``replace`` included, can write them.
+    """
     for name, df in tables.items():
-        wh.write(df.select(*_declared_columns(name)), name)
+        if name == "sales_fact":
+            wh.base[name] = df.select(*_declared_columns(name))
+        else:
+            wh.write(df.select(*_declared_columns(name)), name)
 
 
 def _declared_columns(table: str) -> list[str]:

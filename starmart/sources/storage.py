@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,26 +59,45 @@ def new_load_id() -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables of one warehouse as Parquet folders under ``root``."""
+    """Tables of one warehouse as Parquet folders under ``root``.
+
+    A table may also have a read-only ``base``: existing data kept where it
+    is. Reading such a table gives the base plus the rows this warehouse
+    appended, so a load onto a large existing fact writes only its new rows
+    and never copies or rewrites the old ones.
+    """
 
     spark: SparkSession
     root: str
+    base: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
-        return cls(spark, new_run_folder(spark, label))
+    def fresh(cls, spark: SparkSession, label: str, base: dict[str, DataFrame] | None = None) -> "Warehouse":
+        return cls(spark, new_run_folder(spark, label), dict(base or {}))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        own = self.spark.read.parquet(self.path(table)) if self.has_own(table) or table not in self.base else None
+        if table not in self.base:
+            return own
+        base = self.base[table]
+        return base if own is None else base.unionByName(own.select(*base.columns))
 
-    def exists(self, table: str) -> bool:
+    def has_own(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
+    def exists(self, table: str) -> bool:
+        return table in self.base or self.has_own(table)
+
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
-        """Write a table and return it as read back from storage."""
+        """Write a table and return it as read back from storage.
+
+        Overwriting a table with a base is refused: the base is read-only.
+        """
+        if mode == "overwrite" and table in self.base:
+            raise ValueError(f"{table} has a read-only base and can only be appended to")
         df.write.mode(mode).parquet(self.path(table))
         return self.read(table)
 
