@@ -16,9 +16,52 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import date_parts, time_parts
 from starmart.functions.labels import clean_label
 from starmart.functions.parsing import has_fraction
+from starmart.schemas import LABEL_FIELDS
 
 IDENTITY = ["file_path", "line_no", "invoice_id"]
 
+# Adds ``_clean_<field>`` for each named label field of a frame.
+Cleaner = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def clean_per_row(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Clean every row's labels with the column expression."""
+    return df.withColumns({f"_clean_{f}": clean_label(f) for f in fields})
+
+
+def spelling_lookup(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Each distinct non-NULL spelling of the label fields with its cleaned form.
+
+    One pass over the label columns; repeats collapse in the partial
+    aggregate on every task, and only the distinct spellings are cleaned.
+    """
+    fields = fields or list(LABEL_FIELDS)
+    spellings = (
+        raw.select(*fields)
+        .unpivot([], fields, "column_name", "raw_value")
+        .where(F.col("raw_value").isNotNull())
+        .distinct()
+    )
+    return spellings.withColumn("clean_value", clean_label("raw_value"))
+
+
+def clean_by_lookup(lookup: DataFrame) -> Cleaner:
+    """Clean labels by joining each field to its spellings, broadcast.
+
+    The lookup must be small enough to broadcast (checked by the caller); a
+    row then costs one hash probe per field instead of pattern matching.
+    """
+
+    def run(df: DataFrame, fields: list[str]) -> DataFrame:
+        for f in fields:
+            spellings = lookup.where(F.col("column_name") == F.lit(f)).select(
+                F.col("raw_value").alias(f"_raw_{f}"), F.col("clean_value").alias(f"_clean_{f}")
+            )
+            df = df.join(F.broadcast(spellings), df[f] == F.col(f"_raw_{f}"), "left").drop(f"_raw_{f}")
+        return df
+
+    return run
+
 
 def _carry(raw: DataFrame) -> list[str]:
     return ["file_arrived_at"] if "file_arrived_at" in raw.columns else []
@@ -28,18 +71,23 @@ def _slice(raw: DataFrame, columns: list[Column]) -> DataFrame:
     return raw.select(*IDENTITY, *columns, *_carry(raw))
 
 
-def stg_branch(raw: DataFrame) -> DataFrame:
-    return _slice(raw, [clean_label("branch").alias("branch_name"), clean_label("city").alias("city")])
+def _cleaned(col: str) -> Column:
+    return F.col(f"_clean_{col}")
+
 
+def stg_branch(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
+    c = cleaner(raw, ["branch", "city"])
+    return _slice(c, [_cleaned("branch").alias("branch_name"), _cleaned("city").alias("city")])
 
-def stg_customer(raw: DataFrame) -> DataFrame:
+
+def stg_customer(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
+    c = cleaner(raw, ["customer_type", "gender"])
     return _slice(
-        raw,
-        [clean_label("customer_type").alias("customer_type"), clean_label("gender").alias("gender"), F.col("rating")],
+        c, [_cleaned("customer_type").alias("customer_type"), _cleaned("gender").alias("gender"), F.col("rating")]
     )
 
 
-def stg_date(raw: DataFrame) -> DataFrame:
+def stg_date(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
     parts = date_parts("date")
     return _slice(raw, [F.col("date").alias("full_date"), *[v.alias(k) for k, v in parts.items()]])
 
@@ -50,16 +98,16 @@ def staging_time_valid(time_col: Column | str = "time") -> Column:
     return t.isNotNull() & ~has_fraction(t)
 
 
-def stg_time(raw: DataFrame) -> DataFrame:
+def stg_time(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
     parts = time_parts("time")
     return _slice(raw.where(staging_time_valid()), [F.col("time"), *[v.alias(k) for k, v in parts.items()]])
 
 
-def stg_payment(raw: DataFrame) -> DataFrame:
-    return _slice(raw, [clean_label("payment").alias("payment_method")])
+def stg_payment(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
+    return _slice(cleaner(raw, ["payment"]), [_cleaned("payment").alias("payment_method")])
 
 
-def stg_sales(raw: DataFrame) -> DataFrame:
+def stg_sales(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
     return _slice(
         raw,
         [
@@ -74,11 +122,11 @@ def stg_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_product(raw: DataFrame) -> DataFrame:
-    return _slice(raw, [clean_label("product_line").alias("product_line"), F.col("unit_price")])
+def stg_product(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
+    return _slice(cleaner(raw, ["product_line"]), [_cleaned("product_line").alias("product_line"), F.col("unit_price")])
 
 
-STAGERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+STAGERS: dict[str, Callable[..., DataFrame]] = {
     "stg_branch": stg_branch,
     "stg_customer": stg_customer,
     "stg_date": stg_date,
@@ -89,36 +137,39 @@ STAGERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def stage(raw: DataFrame, name: str) -> DataFrame:
+def stage(raw: DataFrame, name: str, cleaner: Cleaner = clean_per_row) -> DataFrame:
     """One staging slice by name; an unknown name returns the input unchanged."""
     fn = STAGERS.get(name)
-    return raw if fn is None else raw.transform(fn)
+    return raw if fn is None else fn(raw, cleaner)
 
 
-def stage_all(raw: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
-    return {name: stage(raw, name) for name in (names or list(STAGERS))}
+def stage_all(
+    raw: DataFrame, names: list[str] | None = None, cleaner: Cleaner = clean_per_row
+) -> dict[str, DataFrame]:
+    return {name: stage(raw, name, cleaner) for name in (names or list(STAGERS))}
 
 
-def cleaned_wide(raw: DataFrame) -> DataFrame:
+def cleaned_wide(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
     """All staging columns of a raw row in one projection: the input of the fact load.
 
     Building the fact from this frame avoids rejoining seven slices of the
     same rows. ``time`` stays as landed; candidates need it whole-second.
     """
     dparts = date_parts("date")
-    return raw.select(
+    c = cleaner(raw, list(LABEL_FIELDS))
+    return c.select(
         *IDENTITY,
         *_carry(raw),
-        clean_label("branch").alias("branch_name"),
-        clean_label("city").alias("city"),
-        clean_label("customer_type").alias("customer_type"),
-        clean_label("gender").alias("gender"),
-        clean_label("product_line").alias("product_line"),
+        _cleaned("branch").alias("branch_name"),
+        _cleaned("city").alias("city"),
+        _cleaned("customer_type").alias("customer_type"),
+        _cleaned("gender").alias("gender"),
+        _cleaned("product_line").alias("product_line"),
         F.col("unit_price"),
         F.col("date").alias("full_date"),
         *[v.alias(k) for k, v in dparts.items()],
         F.col("time"),
-        clean_label("payment").alias("payment_method"),
+        _cleaned("payment").alias("payment_method"),
         F.col("quantity"),
         F.col("sales"),
         F.col("tax_5_percent").alias("tax"),

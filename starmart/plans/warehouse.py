@@ -17,7 +17,10 @@ rerun completes without changing any id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -34,11 +37,24 @@ from starmart.operators.landing import (
     eligible_lines,
     rejected_files,
 )
-from starmart.operators.staging import cleaned_wide, stage
+from starmart.operators.staging import (
+    Cleaner,
+    clean_by_lookup,
+    clean_per_row,
+    cleaned_wide,
+    spelling_lookup,
+    stage,
+)
 from starmart.sources.storage import Warehouse, new_load_id
 from starmart.sources.tables import Feed
 
 
+T = TypeVar("T")
+
+# Staging slices that carry cleaned labels.
+LABEL_SLICES = {"stg_branch", "stg_customer", "stg_payment", "stg_product"}
+
+
 class LoadError(RuntimeError):
     """A load refused to write because a check failed."""
 
@@ -88,8 +104,10 @@ def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
 def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[LoadReport, DataFrame]:
     """Append the feed's accepted files to the raw table under a new ``load_id``.
 
-    The refused files are written first (to this load's quarantine), then
-    the accepted rows are appended in one pass that also counts them. Every
+    Every eligible line is converted once, into the run's scratch folder,
+    with its count of failed values. The refused files are aggregated from
+    that copy (to this load's quarantine), and the lines of the other files
+    are appended from it - parsing, the costly part, never runs twice. Every
     file a load appends holds one ``load_id`` only, so reading this load's
     rows back - to stage a single batch - skips other loads' files on their
     Parquet statistics.
@@ -97,7 +115,9 @@ def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[Lo
     wh.ensure(["raw_sales_data"])
     spark = wh.spark
     load_id = new_load_id()
-    converted = convert_lines(eligible_lines(feed.lines, feed.files), tokens)
+    converted_path = wh.scratch("converted")
+    convert_lines(eligible_lines(feed.lines, feed.files), tokens).write.parquet(converted_path)
+    converted = spark.read.parquet(converted_path)
 
     quarantine_path = wh.scratch("quarantine")
     rejected_files(converted).withColumn("load_id", F.lit(load_id)).write.parquet(quarantine_path)
@@ -125,17 +145,57 @@ def raw_snapshot(wh: Warehouse) -> DataFrame:
     return wh.read("raw_sales_data")
 
 
-def stage_tables(wh: Warehouse, raw: DataFrame, names: list[str] | None = None) -> LoadReport:
+def in_parallel(tasks: dict[str, Callable[[], T]], workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several threads; Spark schedules their jobs side by side."""
+    if len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
+# Distinct label spellings cleaned once and broadcast; beyond this many,
+# labels are cleaned row by row instead.
+SPELLING_LIMIT = 1_000_000
+
+
+def label_cleaner(wh: Warehouse, raw: DataFrame) -> Cleaner:
+    """How this load cleans labels: by a broadcast lookup of the distinct spellings when few enough.
+
+    The spellings are written to the run's scratch folder and counted there,
+    so the broadcast has a checked size; otherwise every row is cleaned with
+    the column expression.
+    """
+    path = wh.scratch("spellings")
+    spelling_lookup(raw).write.parquet(path)
+    lookup = wh.spark.read.parquet(path)
+    return clean_by_lookup(lookup) if lookup.count() <= SPELLING_LIMIT else clean_per_row
+
+
+def stage_tables(
+    wh: Warehouse, raw: DataFrame, names: list[str] | None = None, cleaner: Cleaner | None = None
+) -> LoadReport:
     """Replace the staging tables with slices of ``raw`` and count their rows while writing.
 
     ``raw`` is resolved once, so every slice sees the same files; each slice
-    reads only its own columns of the snapshot.
+    reads only its own columns of the snapshot. The seven writes are
+    independent and run as concurrent jobs.
     """
+    snapshot = raw.drop("load_id")
+    names = names or schemas.STAGING_TABLES
+    if cleaner is None:
+        cleaner = label_cleaner(wh, snapshot) if any(n in LABEL_SLICES for n in names) else clean_per_row
+
+    def write(name: str) -> Callable[[], int]:
+        def run() -> int:
+            sliced, obs = observed_rows(stage(snapshot, name, cleaner))
+            sliced.write.mode("overwrite").parquet(wh.path(name))
+            return obs.get["rows"]
+
+        return run
+
     report = LoadReport()
-    for name in names or schemas.STAGING_TABLES:
-        sliced, obs = observed_rows(stage(raw.drop("load_id"), name))
-        sliced.write.mode("overwrite").parquet(wh.path(name))
-        report.counts[name] = obs.get["rows"]
+    report.counts.update(in_parallel({name: write(name) for name in names}))
     return report
 
 
@@ -145,48 +205,55 @@ def refresh_dimensions(
     """Bring each dimension up to date with its staging table.
 
     ``extend`` keeps every existing member and id and appends the new ones.
-    ``replace`` renumbers from 1 and is refused while fact rows use any
-    existing member. An empty staging table leaves its dimension untouched.
+    ``replace`` renumbers from 1 and is refused - before anything is written -
+    while fact rows use any existing member. An empty staging table leaves
+    its dimension untouched. The six dimensions are independent and are
+    refreshed as concurrent jobs.
     """
-    report = LoadReport()
     specs = specs or schemas.DIMENSIONS
     wh.ensure([s.table for s in specs])
-    for spec in specs:
-        staged = wh.read(spec.staging)
-        if staged.isEmpty():
-            report.new_members[spec.name] = 0
-            continue
-        existing = wh.read(spec.table)
-        if mode == "replace":
-            if wh.exists("sales_fact"):
-                used = checks.restrict_delete_check({spec.table: existing, "sales_fact": wh.read("sales_fact")})
-                if not used.isEmpty():
-                    raise LoadError(f"replace refused: fact rows use members of {spec.table}")
-            start, target_mode = 0, "overwrite"
-            existing = existing.limit(0)
-        else:
-            start, target_mode = max_id(existing, spec.id_column), "append"
-        path = wh.scratch(spec.table)
-        new_members(staged, existing, spec, start).write.parquet(path)
-        fresh = wh.spark.read.parquet(path)
-        added, too_wide = fresh.agg(
-            F.count(F.lit(1)), F.count(F.when(checks.too_wide(spec.table), 1))
-        ).first()
-        report.new_members[spec.name] = added
+    if mode == "replace" and wh.exists("sales_fact"):
+        tables = {s.table: wh.read(s.table) for s in specs}
+        used = checks.restrict_delete_check({**tables, "sales_fact": wh.read("sales_fact")})
+        if not used.isEmpty():
+            raise LoadError("replace refused: fact rows use members of the dimensions")
+
+    def refresh(spec: schemas.DimensionSpec) -> Callable[[], tuple[int, int]]:
+        def run() -> tuple[int, int]:
+            staged = wh.read(spec.staging)
+            if staged.isEmpty():
+                return 0, 0
+            existing = wh.read(spec.table)
+            if mode == "replace":
+                start, target_mode, existing = 0, "overwrite", existing.limit(0)
+            else:
+                start, target_mode = max_id(existing, spec.id_column), "append"
+            path = wh.scratch(spec.table)
+            new_members(staged, existing, spec, start).write.parquet(path)
+            fresh = wh.spark.read.parquet(path)
+            added, too_wide = fresh.agg(F.count(F.lit(1)), F.count(F.when(checks.too_wide(spec.table), 1))).first()
+            if added or target_mode == "overwrite":
+                fresh.write.mode(target_mode).parquet(wh.path(spec.table))
+            return added, too_wide
+
+        return run
+
+    results = in_parallel({spec.name: refresh(spec) for spec in specs})
+    report = LoadReport()
+    for name, (added, too_wide) in results.items():
+        report.new_members[name] = added
         report.width_violations += too_wide
-        if added or target_mode == "overwrite":
-            fresh.write.mode(target_mode).parquet(wh.path(spec.table))
     return report
 
 
-def load_fact(wh: Warehouse, raw: DataFrame) -> tuple[LoadReport, DataFrame]:
+def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) -> tuple[LoadReport, DataFrame]:
     """Append one fact row per invoice the fact lacks; return the counts and the new rows.
 
     New rows go to the run's scratch folder first; keys are checked there
     and only then appended, so a refused or interrupted load writes nothing.
     """
     wh.ensure(["sales_fact"])
-    wide = cleaned_wide(raw)
+    wide = cleaned_wide(raw, cleaner or label_cleaner(wh, raw))
     dims = {s.name: broadcast_if_small(wh.read(s.table)) for s in schemas.DIMENSIONS}
     fact = wh.read("sales_fact")
     report = LoadReport()
