@@ -2,12 +2,14 @@
 
 Each ``<job>.sql`` states what the job of the same name returns, over the
 source tables registered as views under their names. A statement may read
-``raw_typed_landing`` as if it were a table; ``statement`` then prefixes the
-landing statement as a common table expression.
+``raw_typed_landing``, ``landing_quarantine`` or ``doubled_line_report`` as
+if it were a table; ``statement`` then prefixes those statements as common
+table expressions.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -17,9 +19,15 @@ def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
+# Statements other statements may read as if they were tables, in the order
+# their common table expressions must be declared.
+SHARED = ["raw_typed_landing", "landing_quarantine", "doubled_line_report"]
+
+
 def statement(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
-    if name != "raw_typed_landing" and "raw_typed_landing" in text:
-        landing = (HERE / "raw_typed_landing.sql").read_text()
-        return f"WITH raw_typed_landing AS (\n{landing}\n)\n{text}"
-    return text
+    used = [d for d in SHARED if d != name and re.search(rf"\b{d}\b", text)]
+    if not used:
+        return text
+    ctes = [f"{d} AS (\n{(HERE / f'{d}.sql').read_text()}\n)" for d in used]
+    return "WITH " + ",\n".join(ctes) + "\n" + text
