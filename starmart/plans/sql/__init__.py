@@ -2,9 +2,9 @@
 
 Each ``<job>.sql`` states what the job of the same name returns, over the
 source tables registered as views under their names. A statement may read
-``raw_typed_landing``, ``landing_quarantine`` or ``doubled_line_report`` as
-if it were a table; ``statement`` then prefixes those statements as common
-table expressions.
+another statement's name in its FROM or JOIN clauses as if it were a table;
+``statement`` then prefixes the statements it reads as common table
+expressions.
 """
 
 from __future__ import annotations
@@ -16,18 +16,33 @@ HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
+    """Every statement, helpers (names starting with ``_``) included."""
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
-# Statements other statements may read as if they were tables, in the order
-# their common table expressions must be declared.
-SHARED = ["raw_typed_landing", "landing_quarantine", "doubled_line_report"]
+def public_names() -> list[str]:
+    """Statements that state what a job of the same name returns."""
+    return [n for n in names() if not n.startswith("_")]
+
+
+def _uses(text: str) -> list[str]:
+    """Other statements a statement reads in its FROM or JOIN clauses."""
+    return [n for n in names() if re.search(rf"(?:FROM|JOIN)\s+{n}\b", text)]
 
 
 def statement(name: str) -> str:
+    """The statement, preceded by the statements it reads as common table expressions."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for d in _uses((HERE / f"{n}.sql").read_text()):
+            if d != n and d not in order:
+                visit(d)
+                order.append(d)
+
+    visit(name)
     text = (HERE / f"{name}.sql").read_text()
-    used = [d for d in SHARED if d != name and re.search(rf"\b{d}\b", text)]
-    if not used:
+    if not order:
         return text
-    ctes = [f"{d} AS (\n{(HERE / f'{d}.sql').read_text()}\n)" for d in used]
+    ctes = [f"{d} AS (\n{(HERE / f'{d}.sql').read_text()}\n)" for d in order]
     return "WITH " + ",\n".join(ctes) + "\n" + text
