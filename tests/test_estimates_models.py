@@ -19,7 +19,7 @@ def sf(request, data_root):
 
 
 def _labels(df):
-    return df.select(clean_label("branch").alias("branch_name"), clean_label("city").alias("city"), "*")
+    return df.select(clean_label("branch").alias("branch_name"), clean_label("city").alias("city"), "invoice_id")
 
 
 def test_approx_distinct_invoices_within_five_percent(spark, sf):
@@ -34,16 +34,40 @@ def test_approx_distinct_invoices_within_five_percent(spark, sf):
         assert abs(approx[k] - n) <= 0.05 * n, (k, approx[k], n)
 
 
-def test_sampled_share_within_three_standard_errors(spark, sf):
-    raw = _labels(landed_rows(spark, sf))
+def test_sampled_share_is_the_share_of_the_sample(spark, sf):
+    """The estimate is exactly each group's share of the 1% sample (recounted by brute force)."""
+    landed = landed_rows(spark, sf)
+    bucket = estimates.SAMPLE_BUCKETS
+    rows = [
+        r for r in landed.select("file_path", "line_no", clean_label("branch").alias("branch_name"),
+                                 clean_label("city").alias("city"), F.xxhash64("file_path", "line_no",
+                                 F.lit(estimates.SAMPLE_SEED)).alias("h")).collect()
+        if r.h % bucket < estimates.SAMPLE_FRACTION * bucket
+    ]
+    counts = {}
+    for r in rows:
+        counts[(r.branch_name, r.city)] = counts.get((r.branch_name, r.city), 0) + 1
+    est = {(r.branch_name, r.city): r.est_share for r in estimates.sampled_branch_share(spark, sf).collect()}
+    assert est == pytest.approx({k: n / len(rows) for k, n in counts.items()})
+
+
+def test_sampled_share_within_three_standard_errors_where_the_bound_applies(spark, sf):
+    """Within 3 standard errors of the exact share for groups expected at least 10 times in the sample.
+
+    For rarer groups one draw already gives a share of 1/m, above the bound;
+    the normal approximation behind the bound does not hold there.
+    """
+    landed = landed_rows(spark, sf)
+    raw = _labels(landed)
     total = raw.count()
     exact = {(r.branch_name, r.city): r.n / total for r in raw.groupBy("branch_name", "city").agg(F.count("*").alias("n")).collect()}
+    m = estimates.bernoulli_sample(landed).count()
     est = {(r.branch_name, r.city): r.est_share for r in estimates.sampled_branch_share(spark, sf).collect()}
-    m = raw.sample(withReplacement=False, fraction=estimates.SAMPLE_FRACTION, seed=estimates.SAMPLE_SEED).count()
     assert m > 0 and set(est) <= set(exact)
     for k, share in est.items():
         p = exact[k]
-        assert abs(share - p) <= 3 * math.sqrt(p * (1 - p) / m) + 1e-12, (k, share, p)
+        if p * m >= 10:
+            assert abs(share - p) <= 3 * math.sqrt(p * (1 - p) / m), (k, share, p)
 
 
 def test_quantiles_are_totals_of_the_right_rank(spark, sf):
