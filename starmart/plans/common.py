@@ -5,14 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.operators.landing import raw_typed_landing
+from starmart.operators.joins import broadcast_if_small
+from starmart.operators.landing import accepted_rows, convert_lines, eligible_lines, rejected_files
+from starmart.sources.storage import new_run_folder
 from starmart.sources.tables import read_feed, read_prior_warehouse
 
 
+def converted_feed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The eligible lines converted once, and the files refused.
+
+    Parsing is the costly part of landing, so the converted lines are written
+    once to a run folder and every later step reads them back: the refused
+    files are aggregated from that copy and the accepted rows are the copy
+    minus those files. The result rests on a written table, not on a long
+    lineage back to the delivered text.
+    """
+    feed = read_feed(spark, source_dir)
+    folder = new_run_folder(spark, "landing")
+    convert_lines(eligible_lines(feed.lines, feed.files)).write.parquet(f"{folder}/converted")
+    converted = spark.read.parquet(f"{folder}/converted")
+    rejected_files(converted).write.parquet(f"{folder}/rejected")
+    return converted, spark.read.parquet(f"{folder}/rejected")
+
+
 def landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed raw rows of the delivered feed, with ``file_arrived_at`` for feed order."""
-    feed = read_feed(spark, source_dir)
-    return raw_typed_landing(feed.lines, feed.files)
+    converted, rejected = converted_feed(spark, source_dir)
+    return accepted_rows(converted, broadcast_if_small(rejected.select("file_path")))
+
+
+def refused_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eligible files landing refuses, with their failure counts."""
+    _, rejected = converted_feed(spark, source_dir)
+    return rejected.select("file_path", "bad_values", "first_bad_line", "rows")
 
 
 def prior_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

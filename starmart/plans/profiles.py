@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import profiles as P
-from starmart.operators.landing import landing_quarantine
-from starmart.plans.common import landed_rows
+from starmart.operators.joins import broadcast_if_small
+from starmart.operators.landing import accepted_rows
+from starmart.plans.common import converted_feed
 from starmart.sources.tables import read_feed, read_table
 
 
@@ -24,5 +25,6 @@ def doubled_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per accepted file, sales dated more than three days before the file arrived."""
     feed = read_feed(spark, source_dir)
-    raw = landed_rows(spark, source_dir)
-    return P.late_lines(raw, feed.files, landing_quarantine(feed.lines, feed.files))
+    converted, rejected = converted_feed(spark, source_dir)
+    raw = accepted_rows(converted, broadcast_if_small(rejected.select("file_path")))
+    return P.late_lines(raw, feed.files, rejected)
