@@ -22,11 +22,6 @@ def weekday_name(d: Column | str) -> Column:
     return F.date_format(_col(d), "EEEE")
 
 
-def weekday_number(d: Column | str) -> Column:
-    """Monday = 1 ... Sunday = 7."""
-    return F.weekday(_col(d)) + 1
-
-
 def date_parts(d: Column | str) -> dict[str, Column]:
     col = _col(d)
     return {

@@ -90,13 +90,3 @@ def describe_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
         F.col(spec.id_column).cast("int").alias("member_id"),
         member_key(spec).alias("member_key"),
     )
-
-
-def restrict_delete_violations(fact: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Members of ``dim`` that fact rows use, with how many rows use each."""
-    used = fact.groupBy(spec.id_column).agg(F.count(F.lit(1)).alias("fact_rows"))
-    return used.join(dim.select(spec.id_column), spec.id_column, "left_semi").select(
-        F.lit(spec.name).alias("dimension"),
-        F.col(spec.id_column).cast("int").alias("member_id"),
-        F.col("fact_rows"),
-    )

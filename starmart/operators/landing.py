@@ -7,16 +7,18 @@ its raw type and refuses a whole file when any present value fails to
 convert or an extra field is filled. Other files land every line, repeats
 included.
 
-The plan is two scans of the lines and no shuffle of them: failures are
-aggregated per file (map-side partial aggregation, so a file holding a third
-of all lines costs no more than any other), and the short list of refused
-files is anti-joined back, which adaptive execution turns into a broadcast
-when it is small and a skew-split sort-merge join when it is not.
+Lines are never shuffled by file: failures are aggregated per file
+(map-side partial aggregation, so a file holding a third of all lines costs
+no more than any other), and the short list of refused files is
+anti-joined back, which adaptive execution turns into a broadcast when it is
+small and a skew-split sort-merge join when it is not. Composed lazily this
+reads the lines twice; the load jobs convert once into a scratch table and
+derive both results from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,15 +166,13 @@ def landing_quarantine(lines: DataFrame, files: DataFrame, tokens: list[str] | N
     return rejected_files(converted).select("file_path", "bad_values", "first_bad_line", "rows")
 
 
-def feed_order(df: DataFrame) -> list[Column]:
+def feed_order() -> list[Column]:
     """Sort keys of feed order: file arrival, file path, line number."""
     return [F.col(c) for c in schemas.ORDER_COLUMNS]
 
 
 def raw_preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` raw rows in feed order, numbered from 1."""
-    from pyspark.sql import Window
-
-    top = raw.orderBy(*feed_order(raw)).limit(n)
+    """The first ``n`` raw rows in feed order, numbered from 1 (a bounded top-k sort)."""
+    top = raw.orderBy(*feed_order()).limit(n)
     w = Window.orderBy(*schemas.ORDER_COLUMNS)
     return top.select(F.row_number().over(w).cast("int").alias("rn"), *schemas.RAW_OUTPUT_COLUMNS)
