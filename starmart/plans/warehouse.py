@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import checks
 from starmart.operators.dimensions import max_id, new_members
-from starmart.operators.facts import candidates, insert_new_from
+from starmart.operators.facts import candidates, fact_rows, first_per_invoice, resolve_keys
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.landing import (
     accepted_rows,
@@ -246,6 +246,28 @@ def refresh_dimensions(
     return report
 
 
+# New invoices of one load broadcast against the fact's ids; beyond this
+# many, the load's invoices and the fact are joined by a shuffle instead.
+NEW_INVOICE_BROADCAST_LIMIT = 5_000_000
+
+
+def unseen_invoices(firsts: DataFrame, fact: DataFrame, limit: int = NEW_INVOICE_BROADCAST_LIMIT) -> DataFrame:
+    """Rows of ``firsts`` (one per invoice, stored) whose invoice the fact lacks.
+
+    A load usually brings few invoices next to a large fact. When their
+    count is under ``limit``, the fact's invoice ids are probed against a
+    broadcast of the load's ids - the fact is scanned for one column and
+    never shuffled - and only the ids found are anti-joined away. Beyond the
+    limit both sides are shuffled by invoice id.
+    """
+    ids = firsts.select("invoice_id")
+    if firsts.count() <= limit:
+        already = fact.select("invoice_id").join(F.broadcast(ids), "invoice_id", "left_semi")
+        # A subset of the load's ids, so no larger than the broadcast just checked.
+        return firsts.join(F.broadcast(already), "invoice_id", "left_anti")
+    return firsts.join(fact.select("invoice_id"), "invoice_id", "left_anti")
+
+
 def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) -> tuple[LoadReport, DataFrame]:
     """Append one fact row per invoice the fact lacks; return the counts and the new rows.
 
@@ -259,12 +281,16 @@ def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) ->
     report = LoadReport()
     report.counts["fact_before"] = fact.count()
 
-    path = wh.scratch("fact_new")
+    firsts_path = wh.scratch("fact_firsts")
     cands, obs = observed_rows(candidates(wide))
-    insert_new_from(cands, dims, fact).write.parquet(path)
-    new_rows = wh.spark.read.parquet(path)
+    first_per_invoice(cands).write.parquet(firsts_path)
+    firsts = wh.spark.read.parquet(firsts_path)
     report.counts["candidate_rows"] = obs.get["rows"]
 
+    path = wh.scratch("fact_new")
+    fact_rows(resolve_keys(unseen_invoices(firsts, fact), dims)).write.parquet(path)
+    new_rows = wh.spark.read.parquet(path)
+
     problems = checks.fact_key_problems(new_rows, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS})
     if not problems.isEmpty():
         raise LoadError("fact load refused: key checks failed")

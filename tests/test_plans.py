@@ -60,3 +60,15 @@ def test_file_list_is_broadcast_to_the_lines(spark, sf):
     feed = read_feed(spark, sf)
     text = plan_text(raw_typed_landing(feed.lines, feed.files))
     assert "BroadcastHashJoin" in text
+
+
+def test_new_invoices_are_probed_against_the_fact_without_shuffling_it(spark, sf, tmp_path):
+    from starmart.plans.warehouse import unseen_invoices
+    from starmart.sources.tables import read_table
+
+    fact = read_table(spark, sf, "prior_sales_fact")
+    firsts_path = str(tmp_path / "firsts")
+    fact.select("invoice_id").limit(10).write.parquet(firsts_path)
+    text = plan_text(unseen_invoices(spark.read.parquet(firsts_path), fact))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
