@@ -44,6 +44,6 @@ def prior_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     return read_prior_warehouse(spark, source_dir)
 
 
-def contract_raw(raw: DataFrame) -> DataFrame:
+def public_raw(raw: DataFrame) -> DataFrame:
     """Raw rows in the raw table's public column order (feed-order column dropped)."""
     return raw.select(*schemas.RAW_OUTPUT_COLUMNS)

@@ -107,7 +107,9 @@ def final_figures(spark: SparkSession, out_dir: str, raw: DataFrame) -> DataFram
         .join(emitted.select(*key), key, "left_anti")
     )
     on_time = emitted.unionByName(still_open)
-    late_all = spark.read.parquet(f"{out_dir}/late")
+    late_all = spark.read.schema(
+        "full_date date, branch_name string, city string, late_rows bigint, batch bigint"
+    ).parquet(f"{out_dir}/late")
     last = late_all.agg(F.max("batch")).first()[0]
     late = late_all.where(F.col("batch") == last).drop("batch") if last is not None else None
     out = on_time.join(late, key, "full_outer") if late is not None else on_time.withColumn("late_rows", F.lit(0))
