@@ -251,19 +251,22 @@ def refresh_dimensions(
 NEW_INVOICE_BROADCAST_LIMIT = 5_000_000
 
 
-def unseen_invoices(firsts: DataFrame, fact: DataFrame, limit: int = NEW_INVOICE_BROADCAST_LIMIT) -> DataFrame:
-    """Rows of ``firsts`` (one per invoice, stored) whose invoice the fact lacks.
-
-    A load usually brings few invoices next to a large fact. When their
-    count is under ``limit``, the fact's invoice ids are probed against a
-    broadcast of the load's ids - the fact is scanned for one column and
-    never shuffled - and only the ids found are anti-joined away. Beyond the
-    limit both sides are shuffled by invoice id.
+def unseen_invoices(
+    firsts: DataFrame, fact: DataFrame, bound: int, limit: int = NEW_INVOICE_BROADCAST_LIMIT
+) -> DataFrame:
+    """Rows of ``firsts`` (one per invoice) whose invoice the fact lacks.
+
+    ``bound`` is a proven upper bound on the rows of ``firsts`` - the count
+    of raw rows being loaded. A load usually brings few invoices next to a
+    large fact; when the bound is under ``limit``, the fact's invoice ids are
+    probed against a broadcast of the load's ids - the fact is scanned for
+    one column and never shuffled - and only the ids found are anti-joined
+    away. Beyond the limit both sides are shuffled by invoice id.
     """
-    ids = firsts.select("invoice_id")
-    if firsts.count() <= limit:
-        already = fact.select("invoice_id").join(F.broadcast(ids), "invoice_id", "left_semi")
-        # A subset of the load's ids, so no larger than the broadcast just checked.
+    if bound <= limit:
+        ids = F.broadcast(firsts.select("invoice_id"))
+        already = fact.select("invoice_id").join(ids, "invoice_id", "left_semi")
+        # A subset of the load's ids, so within the same bound.
         return firsts.join(F.broadcast(already), "invoice_id", "left_anti")
     return firsts.join(fact.select("invoice_id"), "invoice_id", "left_anti")
 
@@ -281,15 +284,12 @@ def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) ->
     report = LoadReport()
     report.counts["fact_before"] = fact.count()
 
-    firsts_path = wh.scratch("fact_firsts")
     cands, obs = observed_rows(candidates(wide))
-    first_per_invoice(cands).write.parquet(firsts_path)
-    firsts = wh.spark.read.parquet(firsts_path)
-    report.counts["candidate_rows"] = obs.get["rows"]
-
+    firsts = first_per_invoice(cands)
     path = wh.scratch("fact_new")
-    fact_rows(resolve_keys(unseen_invoices(firsts, fact), dims)).write.parquet(path)
+    fact_rows(resolve_keys(unseen_invoices(firsts, fact, raw.count()), dims)).write.parquet(path)
     new_rows = wh.spark.read.parquet(path)
+    report.counts["candidate_rows"] = obs.get["rows"]
 
     problems = checks.fact_key_problems(new_rows, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS})
     if not problems.isEmpty():

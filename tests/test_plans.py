@@ -69,6 +69,6 @@ def test_new_invoices_are_probed_against_the_fact_without_shuffling_it(spark, sf
     fact = read_table(spark, sf, "prior_sales_fact")
     firsts_path = str(tmp_path / "firsts")
     fact.select("invoice_id").limit(10).write.parquet(firsts_path)
-    text = plan_text(unseen_invoices(spark.read.parquet(firsts_path), fact))
+    text = plan_text(unseen_invoices(spark.read.parquet(firsts_path), fact, bound=10))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
