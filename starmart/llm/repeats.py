@@ -1,17 +1,138 @@
-"""Steps that the removals of repeated text share: who had it first, and cutting it out."""
+"""Finding and cutting out text that an earlier document already holds.
+
+The unit is an item: a word window, or a stretch of bytes. Items that a sketch
+takes for repeated are first settled in runs: most repeats are copies of whole
+passages, so one row for some thirty items tells who had them first. A run that
+no earlier document has as a whole stays open. If an item of an open run occurs
+earlier, then it also occurs in an open run there (the earliest document that
+holds it can't have got it from one before), so only the items of open runs
+have to be compared one by one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm import sketches
+from starmart.llm.arrays import RunHashes, mix
+from starmart.llm.tables import Scratch
+
+#: Items in a run, on average.
+RUN = 32
+
+#: Columns of a table of spans that documents hold.
+SPANS = "key long, _id long, _mark int, start int, end int"
+
+
+class Items(NamedTuple):
+    """Items of some rows of a batch, in order; starts and ends count from the first value of the slice."""
+
+    first: int
+    before: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    key: np.ndarray
+    hashes: RunHashes
+    values: np.ndarray
+
+    def where(self, keep: np.ndarray) -> Items:
+        return self._replace(row=self.row[keep], start=self.start[keep], end=self.end[keep], key=self.key[keep])
+
+
+ItemsOf = Callable[[pa.RecordBatch], Iterator[Items]]
+
+
+def span_rows(batch: pa.RecordBatch, x: Items, key: np.ndarray) -> pa.RecordBatch:
+    """Items as rows of ``SPANS``, with places counted from their text's start."""
+    row = x.first + x.row
+    base = x.before[x.row]
+    ids, marks = batch.column("_id").to_numpy(), batch.column("_mark").to_numpy()
+    return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "_id": ids[row], "_mark": marks[row], "start": (x.start - base).astype(np.int32), "end": (x.end - base).astype(np.int32)})
+
+
+def held_by(key: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    """One key for a key and who holds it."""
+    return mix(key.view(np.uint64) ^ mix(holder.view(np.uint64)))
+
+
+def first_holder_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield held_by(batch.column("key").to_numpy(), batch.column("first").to_numpy())
+
+
+def _runs(x: Items, flagged: np.ndarray) -> tuple[Items, np.ndarray]:
+    """Runs of neighbouring flagged items, cut where their content says so, and each flagged item's run."""
+    place = np.flatnonzero(flagged)
+    x = x.where(flagged)
+    if not len(place):
+        return x, place
+    cut = np.ones(len(place), bool)
+    cut[1:] = (np.diff(place) != 1) | (x.row[1:] != x.row[:-1]) | (x.key[1:] % np.uint64(RUN) == 0)
+    at = np.flatnonzero(cut)
+    start, end = x.start[at], x.end[np.r_[at[1:], len(place)] - 1]
+    return x._replace(row=x.row[at], start=start, end=end, key=x.hashes.of(start, end)), np.cumsum(cut) - 1
+
+
+class OpenItems:
+    """Settles runs of repeated items, then gives the items that are still open."""
+
+    def __init__(self, rows: DataFrame, items_of: ItemsOf, work: Scratch, bits: int):
+        self.rows, self.items_of, self.bits = rows, items_of, bits
+        every = sketches.count(rows, lambda batch: (x.key for x in items_of(batch)), bits)
+
+        def runs(batches):
+            for batch in batches:
+                for x in items_of(batch):
+                    run, _ = _runs(x, sketches.may_hold(every.value, x.key, bits))
+                    yield span_rows(batch, run, run.key)
+
+        found = work.write(rows.mapInArrow(runs, SPANS), "runs")
+        firsts = work.write(first_holders(found), "first-runs")
+        self.settled = work.write(held_earlier(found, firsts), "settled")
+        work.drop("runs")
+        # An open run is one in the document that has it first.
+        open_runs = sketches.count(firsts, first_holder_keys, bits - 1, least=1)
+        work.drop("first-runs")
+
+        def still_open(batch: pa.RecordBatch) -> Iterator[Items]:
+            ids = batch.column("_id").to_numpy()
+            for x in items_of(batch):
+                flagged = sketches.may_hold(every.value, x.key, bits)
+                run, owner = _runs(x, flagged)
+                keep = sketches.may_hold(open_runs.value, held_by(run.key, ids[run.first + run.row]), bits - 1)
+                yield x.where(flagged).where(keep[owner])
+
+        again = sketches.count(rows, lambda batch: (x.key for x in still_open(batch)), bits - 1)
+
+        def repeated(batch: pa.RecordBatch) -> Iterator[Items]:
+            for x in still_open(batch):
+                yield x.where(sketches.may_hold(again.value, x.key, bits - 1))
+
+        #: The items of a batch that may be repeated among the open ones.
+        self.of = repeated
+        self.sketches = (every, open_runs, again)
+
+    def close(self) -> None:
+        for sketch in self.sketches:
+            sketch.destroy()
+
 
 def first_holders(found: DataFrame) -> DataFrame:
     """For each ``key`` the smallest ``_id`` that holds it; summed in each task before the shuffle."""
     return found.groupBy("key").agg(F.min("_id").alias("first"))
 
 
+def held_earlier(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The spans whose key a document with a smaller id holds."""
+    return found.join(firsts, "key").where(F.col("_id") > F.col("first")).select("_id", "_mark", "start", "end")
+
+
 def spans_by_row(removed: DataFrame) -> DataFrame:
     """All removed spans of a row in two lists, ``starts`` and ``ends``; as long as its text at most."""
     return removed.groupBy("_id", "_mark").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -23,8 +144,8 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(depth[:n]) > 0
 
 
-def row_spans(batch, first: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of the rows from ``first`` on, counted from the slice's first item."""
+def row_spans(batch: pa.RecordBatch, first: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the rows from ``first`` on, counted from the slice's first value."""
     out = []
     for name in ("starts", "ends"):
         lists = batch.column(name).slice(first, len(before) - 1)

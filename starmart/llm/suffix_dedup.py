@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from starmart.llm import sketches
 from starmart.llm.arrays import RunHashes, byte_codes, mix, row_of, text_slices, window_starts
-from starmart.llm.repeats import covered, first_holders, row_spans, spans_by_row
+from starmart.llm.repeats import SPANS, Items, OpenItems, covered, first_holder_keys, first_holders, held_by, row_spans, span_rows, spans_by_row
 from starmart.llm.tables import Scratch, texts_of, with_columns, with_row_key
 
 #: Bytes that the multikey sort looks at; longer common prefixes go to blind tries.
@@ -40,65 +40,34 @@ SORTED_TOGETHER = 50_000
 _LOW = np.uint64(24)
 
 
-def _contexts(batch: pa.RecordBatch, width: int, texts: bool = False) -> Iterator[tuple]:
-    """Row, first byte, end, anchor and key of each context of a batch; with ``texts`` also the slice's bytes and offset.
-
-    A key holds 32 bits of the anchor and 32 bits of the context's hash.
-    """
+def _contexts(width: int):
+    """The contexts of a batch, keyed by their anchors."""
     gram = width // 2
-    for first, offsets, data in text_slices(texts_of(batch)):
-        at = window_starts(offsets, width)
-        if not len(at):
-            continue
-        hashes = RunHashes(byte_codes()[data])
-        grams = hashes.unmixed_windows(gram)
-        best = (grams >> _LOW << _LOW) | np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << 24) - 1)
-        reach, all_grams = 1, width - gram + 1
-        while reach * 2 <= all_grams:
-            best, reach = np.minimum(best[:-reach], best[reach:]), reach * 2
-        if reach < all_grams:
-            best = np.minimum(best[: -(all_grams - reach)], best[all_grams - reach :])
-        best, row = best[at], row_of(offsets)[at]
-        new = np.flatnonzero(np.r_[True, (best[1:] != best[:-1]) | (row[1:] != row[:-1])])
-        start, end = at[new], at[np.r_[new[1:], len(at)] - 1] + width
-        anchor = mix(best[new] >> _LOW)
-        key = (anchor >> np.uint64(32) << np.uint64(32)) | (hashes.of(start, end) >> np.uint64(32))
-        row = row[new]
-        yield (first + row, start - offsets[row], end - offsets[row], anchor, key, *((data, start) if texts else ()))
-
-
-def _repeated_contexts(sketch, width: int, bits: int):
-    def run(batches):
-        for batch in batches:
-            ids, marks = batch.column("_id").to_numpy(), batch.column("_mark").to_numpy()
-            for row, start, end, anchor, key in _contexts(batch, width):
-                k = sketches.may_hold(sketch.value, anchor, bits)
-                yield pa.RecordBatch.from_pydict({"key": key[k].view(np.int64), "_id": ids[row[k]], "_mark": marks[row[k]], "start": start[k].astype(np.int32), "end": end[k].astype(np.int32)})
-
-    return run
-
-
-def _pair_key(key: np.ndarray, holder: np.ndarray) -> np.ndarray:
-    return mix(key.view(np.uint64) ^ mix(holder.view(np.uint64)))
-
-
-def _pair_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    yield _pair_key(batch.column("key").to_numpy(), batch.column("first").to_numpy())
 
+    def items(batch: pa.RecordBatch) -> Iterator[Items]:
+        for first, offsets, data in text_slices(texts_of(batch)):
+            at = window_starts(offsets, width)
+            if not len(at):
+                continue
+            hashes = RunHashes(byte_codes()[data])
+            grams = hashes.unmixed_windows(gram)
+            best = (grams >> _LOW << _LOW) | np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << 24) - 1)
+            reach, all_grams = 1, width - gram + 1
+            while reach * 2 <= all_grams:
+                best, reach = np.minimum(best[:-reach], best[reach:]), reach * 2
+            if reach < all_grams:
+                best = np.minimum(best[: -(all_grams - reach)], best[all_grams - reach :])
+            best, row = best[at], row_of(offsets)[at]
+            new = np.flatnonzero(np.r_[True, (best[1:] != best[:-1]) | (row[1:] != row[:-1])])
+            end = at[np.r_[new[1:], len(at)] - 1] + width
+            yield Items(first, offsets, row[new], at[new], end, mix(best[new] >> _LOW), hashes, data)
 
-def _texts_of_contexts(sketch, width: int, bits: int):
-    """The bytes of the contexts that the sketch names, from the document that has them first."""
+    return items
 
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("_id").to_numpy()
-            for row, start, end, _, key, data, at in _contexts(batch, width, True):
-                key, holder = key.view(np.int64), ids[row]
-                k = np.flatnonzero(sketches.may_hold(sketch.value, _pair_key(key, holder), bits))
-                size = (end - start)[k]
-                yield pa.RecordBatch.from_pydict({"key": key[k], "first": holder[k], "context": pa.array([data[a : a + n].tobytes() for a, n in zip(at[k].tolist(), size.tolist(), strict=True)], pa.binary())})
 
-    return run
+def _context_keys(x: Items) -> np.ndarray:
+    """32 bits of the anchor and 32 bits of the context's hash."""
+    return (x.key >> np.uint64(32) << np.uint64(32)) | (x.hashes.of(x.start, x.end) >> np.uint64(32))
 
 
 class BlindTrie:
@@ -282,17 +251,34 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     keyed = with_row_key(docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256"))
     slim = keyed.select("_id", "_mark", "text")
     work = Scratch(docs.sparkSession, "suffix-dedup")
-    anchors = sketches.count(slim, lambda batch: (x[3] for x in _contexts(batch, width)), sketch_bits)
-    found = work.write(slim.mapInArrow(_repeated_contexts(anchors, width, sketch_bits), "key long, _id long, _mark int, start int, end int"), "contexts")
-    anchors.destroy()
+    open_contexts = OpenItems(slim, _contexts(width), work, sketch_bits)
+    contexts_of = open_contexts.of
+
+    def spans_of(batches):
+        for batch in batches:
+            for x in contexts_of(batch):
+                yield span_rows(batch, x, _context_keys(x))
+
+    found = work.write(slim.mapInArrow(spans_of, SPANS), "contexts")
     firsts = work.write(first_holders(found), "firsts")
 
     anchor = F.shiftright("key", 32)
     around = firsts.groupBy(anchor.alias("anchor")).agg(F.count("*").alias("n")).where("n > 1")
     shared = work.write(firsts.withColumn("anchor", anchor).join(around, "anchor"), "shared")
-    named = sketches.count(shared, _pair_keys, sketch_bits, least=1)
-    contexts = work.write(slim.mapInArrow(_texts_of_contexts(named, width, sketch_bits), "key long, first long, context binary"), "texts")
+    named = sketches.count(shared, first_holder_keys, sketch_bits - 1, least=1)
+
+    def texts_of_contexts(batches):
+        """The bytes of shared contexts, from the document that has them first."""
+        for batch in batches:
+            ids = batch.column("_id").to_numpy()
+            for x in contexts_of(batch):
+                x = x.where(sketches.may_hold(named.value, held_by(_context_keys(x), ids[x.first + x.row]), sketch_bits - 1))
+                texts = [x.values[a:b].tobytes() for a, b in zip(x.start.tolist(), x.end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_pydict({"key": _context_keys(x).view(np.int64), "first": ids[x.first + x.row], "context": pa.array(texts, pa.binary())})
+
+    contexts = work.write(slim.mapInArrow(texts_of_contexts, "key long, first long, context binary"), "texts")
     named.destroy()
+    open_contexts.close()
     many = shared.where(F.col("n") > SORTED_TOGETHER).select("anchor").distinct()
     contexts = contexts.withColumn("anchor", anchor)
     few = contexts.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("key").select("key", "first", "context")
@@ -306,8 +292,8 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
         .where(F.col("_id") > F.col("first"))
         .select("_id", "_mark", (F.col("start") + F.col("from")).alias("start"), F.coalesce(F.col("start") + F.col("to"), "end").alias("end"))
     )
-    spans = work.write(spans_by_row(removed), "removed")
-    for name in ("contexts", "firsts", "shared", "texts"):
+    spans = work.write(spans_by_row(removed.unionByName(open_contexts.settled)), "removed")
+    for name in ("contexts", "firsts", "shared", "texts", "settled"):
         work.drop(name)
     new = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([*keyed.drop("_id", "_mark").schema, *new, T.StructField("kept_sha256", T.StringType())])

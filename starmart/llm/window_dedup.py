@@ -15,35 +15,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm import sketches
 from starmart.llm.arrays import RunHashes, byte_codes, not_space, row_of, text_slices, window_starts, word_bounds
-from starmart.llm.repeats import covered, first_holders, row_spans, spans_by_row
+from starmart.llm.repeats import SPANS, Items, OpenItems, covered, first_holders, held_earlier, row_spans, span_rows, spans_by_row
 from starmart.llm.tables import Scratch, texts_of, with_columns, with_row_key
 
 
-def _windows(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, first word and hash of each window of a batch."""
-    for first, offsets, data in text_slices(texts_of(batch)):
-        starts, ends, before = word_bounds(offsets, data, not_space())
-        at = window_starts(before, width)
-        row = row_of(before)[at]
-        words = RunHashes(byte_codes()[data]).of(starts, ends)
-        yield first + row, at - before[row], RunHashes(words).windows(width)[at]
+def _windows(width: int):
+    def items(batch: pa.RecordBatch) -> Iterator[Items]:
+        for first, offsets, data in text_slices(texts_of(batch)):
+            starts, ends, before = word_bounds(offsets, data, not_space())
+            at = window_starts(before, width)
+            words = RunHashes(RunHashes(byte_codes()[data]).of(starts, ends))
+            yield Items(first, before, row_of(before)[at], at, at + width, words.windows(width)[at], words, data)
 
-
-def _repeated_windows(sketch, width: int, bits: int):
-    def run(batches):
-        for batch in batches:
-            ids, marks = batch.column("_id").to_numpy(), batch.column("_mark").to_numpy()
-            for row, start, key in _windows(batch, width):
-                keep = sketches.may_hold(sketch.value, key, bits)
-                row, start = row[keep], start[keep].astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"key": key[keep].view(np.int64), "_id": ids[row], "_mark": marks[row], "start": start, "end": start + np.int32(width)})
-
-    return run
+    return items
 
 
 def _cut(with_text: bool):
@@ -93,12 +81,20 @@ def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = Tr
     keyed = with_row_key(docs.drop("n_words", "n_removed", "kept_sha256"))
     slim = keyed.select("_id", "_mark", "text")
     work = Scratch(docs.sparkSession, "window-dedup")
-    sketch = sketches.count(slim, lambda batch: (key for _, _, key in _windows(batch, width)), sketch_bits)
-    found = work.write(slim.mapInArrow(_repeated_windows(sketch, width, sketch_bits), "key long, _id long, _mark int, start int, end int"), "windows")
-    removed = found.join(first_holders(found), "key").where(F.col("_id") > F.col("first"))
+    windows = OpenItems(slim, _windows(width), work, sketch_bits)
+
+    def rows_of(batches):
+        for batch in batches:
+            for x in windows_of(batch):
+                yield span_rows(batch, x, x.key)
+
+    windows_of = windows.of
+    found = work.write(slim.mapInArrow(rows_of, SPANS), "windows")
+    removed = held_earlier(found, first_holders(found)).unionByName(windows.settled)
     spans = work.write(spans_by_row(removed), "removed")
-    work.drop("windows")
-    sketch.destroy()
+    for name in ("windows", "settled"):
+        work.drop(name)
+    windows.close()
     new = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_sha256", T.StringType())]
     schema = T.StructType([*keyed.drop("_id", "_mark").schema, *new])
     # with_columns puts a replaced text in its old place, as the schema has it
