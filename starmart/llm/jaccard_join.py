@@ -128,7 +128,7 @@ def _keys_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield batch.column("keys").flatten().to_numpy().view(np.uint64)
 
 
-def _shared_keys(sketch, bits: int):
+def _shared_keys(sketch: sketches.Sketch):
     """A row for each block of a document that another one may share."""
 
     def run(batches):
@@ -136,7 +136,7 @@ def _shared_keys(sketch, bits: int):
             lists = batch.column("keys")
             key = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            keep = sketches.may_hold(sketch.value, key.view(np.uint64), bits)
+            keep = sketch.may_hold(key.view(np.uint64))
             rest = batch.drop_columns(["keys"]).take(pa.array(row[keep]))
             yield with_columns(rest, {"key": pa.array(key[keep])})
 
@@ -246,13 +246,13 @@ def _ids_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield mix(batch.column(name).to_numpy().view(np.uint64))
 
 
-def _sets_of(sketch, words: int, bits: int):
+def _sets_of(sketch: sketches.Sketch, words: int):
     """Shingle sets of the documents that the sketch names."""
 
     def run(batches):
         for batch in batches:
             ids = batch.column("_id").to_numpy()
-            wanted = np.flatnonzero(sketches.may_hold(sketch.value, mix(ids.view(np.uint64)), bits))
+            wanted = np.flatnonzero(sketch.may_hold(mix(ids.view(np.uint64))))
             batch = batch.take(pa.array(wanted))
             for first, sizes, hashes in shingle_sets(batch, words):
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
@@ -261,10 +261,10 @@ def _sets_of(sketch, words: int, bits: int):
     return run
 
 
-def _verified(pairs: DataFrame, slim: DataFrame, words: int, percent: int, bits: int, work: Scratch, name: str) -> DataFrame:
+def _verified(pairs: DataFrame, slim: DataFrame, words: int, percent: int, work: Scratch, name: str) -> DataFrame:
     """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough."""
-    ids = sketches.count(pairs, _ids_in, bits, least=1)
-    sets = work.write(slim.mapInArrow(_sets_of(ids, words, bits), "_id long, shingles array<long>"), f"{name}-sets")
+    ids = sketches.count(pairs, _ids_in, 2 * pairs.count(), least=1)
+    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, shingles array<long>"), f"{name}-sets")
     ids.destroy()
     one, other = (sets.select(F.col("_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -274,7 +274,7 @@ def _verified(pairs: DataFrame, slim: DataFrame, words: int, percent: int, bits:
     return checked
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, sketch_bits: int = sketches.WIDTH_BITS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Texts are lower-cased in A to Z and split at white space. Two documents
@@ -290,14 +290,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, sk
     known = slim.where("_id is not null")
     work = Scratch(docs.sparkSession, "jaccard-join")
     signed = work.write(known.mapInArrow(_signatures(words, percent), "_id long, n int, whole long, sketch binary, keys array<long>"), "signatures")
-    keys = sketches.count(signed.select("keys"), _keys_in, sketch_bits)
-    shared = signed.mapInArrow(_shared_keys(keys, sketch_bits), "_id long, n int, whole long, sketch binary, key long")
+    blocks = signed.agg(F.sum(F.size("keys").cast("long"))).first()[0] or 0
+    keys = sketches.count(signed.select("keys"), _keys_in, blocks)
+    shared = signed.mapInArrow(_shared_keys(keys), "_id long, n int, whole long, sketch binary, key long")
 
     def proposed(rows: DataFrame, pairs_of: str) -> DataFrame:
         return rows.repartition("key").sortWithinPartitions("key", "whole", "n", "_id").mapInArrow(_propose(percent, pairs_of), "key long, a long, b long, same boolean").where("a <> b")
 
     trees = work.write(proposed(shared.withColumn("root", F.col("_id")), "forest"), "trees")
-    checked = _verified(trees.where("not same").select("a", "b").distinct(), known, words, percent, sketch_bits, work, "checked")
+    checked = _verified(work.write(trees.where("not same").select("a", "b").distinct(), "pairs"), known, words, percent, work, "checked")
     links = trees.where("same").select("a", "b").unionByName(checked.where("linked").select("a", "b")).distinct()
     groups = components(links, work, "groups")
 
@@ -305,7 +306,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, sk
     doubtful = shared.join(failed, "key", "left_semi").join(groups, "_id", "left").withColumn("root", F.coalesce("root", "_id"))
     more = work.write(proposed(doubtful, "unconnected").select("a", "b").distinct().join(checked, ["a", "b"], "left_anti"), "more")
     if not more.isEmpty():
-        late = _verified(more, known, words, percent, sketch_bits, work, "late").where("linked")
+        late = _verified(more, known, words, percent, work, "late").where("linked")
         stars = groups.select(F.col("_id").alias("a"), F.col("root").alias("b"))
         groups = components(stars.unionByName(late.select("a", "b")), work, "all-groups")
     keys.destroy()

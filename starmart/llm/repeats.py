@@ -1,8 +1,14 @@
 """Finding and cutting out text that an earlier document already holds.
 
-The unit is an item: a word window, or a stretch of bytes. Items that a sketch
-takes for repeated are first settled in runs: most repeats are copies of whole
-passages, so one row for some thirty items tells who had them first. A run that
+Text is a sequence of values, words or bytes, and what counts is a window of
+``width`` values. Every window contains the half as long gram that hashes lowest
+in it, its anchor. Neighbouring windows mostly share theirs and travel as one
+item; there are about width / 4 times fewer items than windows. Equal windows
+have equal anchors, so an anchor occurs at least as often as any window around
+it, and items whose anchor a sketch has seen once are left out.
+
+Items that may be repeated are first settled in runs: most repeats are copies of whole
+passages, so one row for several items tells who had them first. A run that
 no earlier document has as a whole stays open. If an item of an open run occurs
 earlier, then it also occurs in an open run there (the earliest document that
 holds it can't have got it from one before), so only the items of open runs
@@ -20,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import sketches
-from starmart.llm.arrays import RunHashes, mix
+from starmart.llm.arrays import RunHashes, mix, row_of, window_starts
 from starmart.llm.tables import Scratch
 
-#: Items in a run, on average.
-RUN = 32
+_LOW = np.uint64(24)
 
 #: Columns of a table of spans that documents hold.
 SPANS = "key long, _id long, _mark int, start int, end int"
@@ -46,9 +51,33 @@ class Items(NamedTuple):
         return self._replace(row=self.row[keep], start=self.start[keep], end=self.end[keep], key=self.key[keep])
 
 
+def anchored(first: int, before: np.ndarray, values: np.ndarray, hashes: RunHashes, width: int) -> Items:
+    """The windows of ``width`` values of a slice, joined where they share an anchor and keyed by it."""
+    at, gram = window_starts(before, width), width // 2
+    grams = hashes.unmixed_windows(gram)
+    best = (grams >> _LOW << _LOW) | np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << 24) - 1)
+    reach, all_grams = 1, width - gram + 1
+    if len(at):
+        while reach * 2 <= all_grams:
+            best, reach = np.minimum(best[:-reach], best[reach:]), reach * 2
+        if reach < all_grams:
+            best = np.minimum(best[: -(all_grams - reach)], best[all_grams - reach :])
+    best, row = best[at], row_of(before)[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (best[1:] != best[:-1]) | (row[1:] != row[:-1])
+    begin = np.flatnonzero(new)
+    end = at[np.r_[begin[1:], len(at)][: len(begin)] - 1] + width
+    return Items(first, before, row[begin], at[begin], end, mix(best[begin] >> _LOW), hashes, values)
+
+
 ItemsOf = Callable[[pa.RecordBatch], Iterator[Items]]
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, which tells how large a sketch must be."""
+    return docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+
+
 def span_rows(batch: pa.RecordBatch, x: Items, key: np.ndarray) -> pa.RecordBatch:
     """Items as rows of ``SPANS``, with places counted from their text's start."""
     row = x.first + x.row
@@ -66,14 +95,14 @@ def first_holder_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield held_by(batch.column("key").to_numpy(), batch.column("first").to_numpy())
 
 
-def _runs(x: Items, flagged: np.ndarray) -> tuple[Items, np.ndarray]:
-    """Runs of neighbouring flagged items, cut where their content says so, and each flagged item's run."""
+def _runs(x: Items, flagged: np.ndarray, length: int) -> tuple[Items, np.ndarray]:
+    """Runs of neighbouring flagged items, of about ``length``, cut where their content says so; and each flagged item's run."""
     place = np.flatnonzero(flagged)
     x = x.where(flagged)
     if not len(place):
         return x, place
     cut = np.ones(len(place), bool)
-    cut[1:] = (np.diff(place) != 1) | (x.row[1:] != x.row[:-1]) | (x.key[1:] % np.uint64(RUN) == 0)
+    cut[1:] = (np.diff(place) != 1) | (x.row[1:] != x.row[:-1]) | (x.key[1:] % np.uint64(length) == 0)
     at = np.flatnonzero(cut)
     start, end = x.start[at], x.end[np.r_[at[1:], len(place)] - 1]
     return x._replace(row=x.row[at], start=start, end=end, key=x.hashes.of(start, end)), np.cumsum(cut) - 1
@@ -82,14 +111,13 @@ def _runs(x: Items, flagged: np.ndarray) -> tuple[Items, np.ndarray]:
 class OpenItems:
     """Settles runs of repeated items, then gives the items that are still open."""
 
-    def __init__(self, rows: DataFrame, items_of: ItemsOf, work: Scratch, bits: int):
-        self.rows, self.items_of, self.bits = rows, items_of, bits
-        every = sketches.count(rows, lambda batch: (x.key for x in items_of(batch)), bits)
+    def __init__(self, rows: DataFrame, items_of: ItemsOf, work: Scratch, expected: int, run_length: int):
+        every = sketches.count(rows, lambda batch: (x.key for x in items_of(batch)), expected)
 
         def runs(batches):
             for batch in batches:
                 for x in items_of(batch):
-                    run, _ = _runs(x, sketches.may_hold(every.value, x.key, bits))
+                    run, _ = _runs(x, every.may_hold(x.key), run_length)
                     yield span_rows(batch, run, run.key)
 
         found = work.write(rows.mapInArrow(runs, SPANS), "runs")
@@ -97,22 +125,22 @@ class OpenItems:
         self.settled = work.write(held_earlier(found, firsts), "settled")
         work.drop("runs")
         # An open run is one in the document that has it first.
-        open_runs = sketches.count(firsts, first_holder_keys, bits - 1, least=1)
+        open_runs = sketches.count(firsts, first_holder_keys, firsts.count(), least=1)
         work.drop("first-runs")
 
         def still_open(batch: pa.RecordBatch) -> Iterator[Items]:
             ids = batch.column("_id").to_numpy()
             for x in items_of(batch):
-                flagged = sketches.may_hold(every.value, x.key, bits)
-                run, owner = _runs(x, flagged)
-                keep = sketches.may_hold(open_runs.value, held_by(run.key, ids[run.first + run.row]), bits - 1)
+                flagged = every.may_hold(x.key)
+                run, owner = _runs(x, flagged, run_length)
+                keep = open_runs.may_hold(held_by(run.key, ids[run.first + run.row]))
                 yield x.where(flagged).where(keep[owner])
 
-        again = sketches.count(rows, lambda batch: (x.key for x in still_open(batch)), bits - 1)
+        again = sketches.count(rows, lambda batch: (x.key for x in still_open(batch)), expected // 8)
 
         def repeated(batch: pa.RecordBatch) -> Iterator[Items]:
             for x in still_open(batch):
-                yield x.where(sketches.may_hold(again.value, x.key, bits - 1))
+                yield x.where(again.may_hold(x.key))
 
         #: The items of a batch that may be repeated among the open ones.
         self.of = repeated

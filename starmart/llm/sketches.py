@@ -2,14 +2,16 @@
 
 Each task counts its keys in the cells of ``DEPTH`` hash rows and sends, block
 by block, the cells it has met. One reducer per block adds them up. The merged
-sketch keeps a bit per cell: whether its count is two or more. It has a fixed
-size whatever the input, so it may be broadcast. A key met twice always has
+sketch keeps a bit per cell: whether its count is two or more. Its size follows
+the number of keys up to a fixed bound, so it may be broadcast; beyond that it
+only tells less. A key met twice always has
 all its bits set; of the keys met once, some do by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
@@ -19,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 DEPTH = 2
-#: Cells in each hash row, as a power of two: 2 rows of 2**28 bits are 64 MB.
-WIDTH_BITS = 28
-_BLOCK_BITS = 20
+#: Cells in each hash row at most, as a power of two: 2 rows of 2**28 bits are 64 MB.
+MOST_BITS = 28
+_BLOCK_BITS = 18
 #: Keys a task holds before it sends their cells.
 _HELD = 1 << 23
 
@@ -80,23 +82,33 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": pa.array([bits], pa.binary())})
 
 
-def count(rows: DataFrame, keys_of: Keys, bits: int = WIDTH_BITS, least: int = 2) -> Broadcast:
-    """The merged sketch of all keys of ``rows``, broadcast: which cells count ``least`` (1 or 2) or more.
+@dataclass(frozen=True)
+class Sketch:
+    cells: Broadcast
+    bits: int
 
-    ``keys_of`` gives the keys of an Arrow batch.
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may have been counted often enough; never false for one that was."""
+        out = np.ones(len(keys), bool)
+        for cell in cells_of(keys, self.bits):
+            out &= (self.cells.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return out
+
+    def destroy(self) -> None:
+        self.cells.destroy()
+
+
+def count(rows: DataFrame, keys_of: Keys, expected: int, least: int = 2) -> Sketch:
+    """Count the keys that ``keys_of`` gives for each Arrow batch of ``rows``: which cells reach ``least`` (1 or 2).
+
+    With four cells or more for each of the ``expected`` keys, about one key in
+    twenty is taken for another.
     """
+    bits = min(MOST_BITS, max(_BLOCK_BITS, (4 * expected).bit_length()))
     sent = rows.mapInArrow(_count(keys_of, bits), "block int, n int, steps binary")
     merged = sent.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_merge, least=least), "block int, bits binary")
     size = (1 << _BLOCK_BITS) // 8
-    out = np.zeros(max(size, (DEPTH << bits) // 8), np.uint8)
+    out = np.zeros((DEPTH << bits) // 8, np.uint8)
     for block, packed in merged.toLocalIterator():
         out[block * size : (block + 1) * size] = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(out)
-
-
-def may_hold(sketch: np.ndarray, keys: np.ndarray, bits: int = WIDTH_BITS) -> np.ndarray:
-    """Whether each key may have been counted often enough; never false for one that was."""
-    out = np.ones(len(keys), bool)
-    for cell in cells_of(keys, bits):
-        out &= (sketch[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return out
+    return Sketch(rows.sparkSession.sparkContext.broadcast(out), bits)

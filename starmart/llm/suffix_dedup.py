@@ -3,13 +3,11 @@
 Sorting every suffix of a corpus would shuffle each text fifty times over. Two
 steps leave few suffixes to sort:
 
-* **Anchors.** Every string of ``width`` bytes contains the half-length gram
-  that hashes lowest in it. Consecutive strings mostly share that gram, their
-  anchor, and travel as one context (the bytes they cover, about 60). Equal
-  strings have equal anchors. Contexts whose anchor occurs once are left out
-  by a sketch that never undercounts.
-* **Whole contexts first.** In copies nearly all contexts are equal as a
-  whole; their hashes settle them without any text.
+* **Anchors.** Neighbouring strings that contain the same anchor travel as one
+  context, about 60 bytes (see ``repeats``). Contexts whose anchor occurs once
+  are left out by a sketch that never undercounts.
+* **Whole runs and contexts first.** In copies nearly all of them are equal as
+  a whole; their hashes settle them without any text.
 
 What remains are different contexts around one anchor. Their suffixes are
 sorted deep-shallow: a multikey sort orders them to a shallow depth, eight
@@ -28,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm import sketches
-from starmart.llm.arrays import RunHashes, byte_codes, mix, row_of, text_slices, window_starts
-from starmart.llm.repeats import SPANS, Items, OpenItems, covered, first_holder_keys, first_holders, held_by, row_spans, span_rows, spans_by_row
+from starmart.llm.arrays import RunHashes, byte_codes, row_of, text_slices, window_starts
+from starmart.llm.repeats import SPANS, Items, OpenItems, anchored, covered, first_holder_keys, first_holders, held_by, row_spans, span_rows, spans_by_row, text_bytes
 from starmart.llm.tables import Scratch, texts_of, with_columns, with_row_key
 
 #: Bytes that the multikey sort looks at; longer common prefixes go to blind tries.
@@ -37,30 +35,11 @@ SHALLOW = 16
 #: Contexts sorted together; an anchor with more goes by the hashes of its strings instead.
 SORTED_TOGETHER = 50_000
 
-_LOW = np.uint64(24)
-
 
 def _contexts(width: int):
-    """The contexts of a batch, keyed by their anchors."""
-    gram = width // 2
-
     def items(batch: pa.RecordBatch) -> Iterator[Items]:
         for first, offsets, data in text_slices(texts_of(batch)):
-            at = window_starts(offsets, width)
-            if not len(at):
-                continue
-            hashes = RunHashes(byte_codes()[data])
-            grams = hashes.unmixed_windows(gram)
-            best = (grams >> _LOW << _LOW) | np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << 24) - 1)
-            reach, all_grams = 1, width - gram + 1
-            while reach * 2 <= all_grams:
-                best, reach = np.minimum(best[:-reach], best[reach:]), reach * 2
-            if reach < all_grams:
-                best = np.minimum(best[: -(all_grams - reach)], best[all_grams - reach :])
-            best, row = best[at], row_of(offsets)[at]
-            new = np.flatnonzero(np.r_[True, (best[1:] != best[:-1]) | (row[1:] != row[:-1])])
-            end = at[np.r_[new[1:], len(at)] - 1] + width
-            yield Items(first, offsets, row[new], at[new], end, mix(best[new] >> _LOW), hashes, data)
+            yield anchored(first, offsets, data, RunHashes(byte_codes()[data]), width)
 
     return items
 
@@ -234,7 +213,7 @@ def _cut(with_text: bool):
     return run
 
 
-def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = True, sketch_bits: int = sketches.WIDTH_BITS) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = True) -> DataFrame:
     """Remove each byte covered by a string of ``width`` (16 or more) bytes that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8. Strings are judged on the input, not on what is
@@ -251,7 +230,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     keyed = with_row_key(docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256"))
     slim = keyed.select("_id", "_mark", "text")
     work = Scratch(docs.sparkSession, "suffix-dedup")
-    open_contexts = OpenItems(slim, _contexts(width), work, sketch_bits)
+    open_contexts = OpenItems(slim, _contexts(width), work, text_bytes(slim) // 12, 8)
     contexts_of = open_contexts.of
 
     def spans_of(batches):
@@ -265,14 +244,14 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     anchor = F.shiftright("key", 32)
     around = firsts.groupBy(anchor.alias("anchor")).agg(F.count("*").alias("n")).where("n > 1")
     shared = work.write(firsts.withColumn("anchor", anchor).join(around, "anchor"), "shared")
-    named = sketches.count(shared, first_holder_keys, sketch_bits - 1, least=1)
+    named = sketches.count(shared, first_holder_keys, shared.count(), least=1)
 
     def texts_of_contexts(batches):
         """The bytes of shared contexts, from the document that has them first."""
         for batch in batches:
             ids = batch.column("_id").to_numpy()
             for x in contexts_of(batch):
-                x = x.where(sketches.may_hold(named.value, held_by(_context_keys(x), ids[x.first + x.row]), sketch_bits - 1))
+                x = x.where(named.may_hold(held_by(_context_keys(x), ids[x.first + x.row])))
                 texts = [x.values[a:b].tobytes() for a, b in zip(x.start.tolist(), x.end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({"key": _context_keys(x).view(np.int64), "first": ids[x.first + x.row], "context": pa.array(texts, pa.binary())})
 

@@ -2,9 +2,10 @@
 
 A window is a run of ``width`` consecutive words of one document. Nearly all
 windows of a corpus occur once, and grouping them all would shuffle many times
-the text. So every task first counts its windows in a count-min sketch. The
-merged sketch overestimates counts and never underestimates them: a second
-pass groups exactly those windows that it takes for repeated, and loses none.
+the text. So every task first counts its windows in a count-min sketch, by
+their anchors (see ``repeats``). The merged sketch overestimates counts and
+never underestimates them: a second pass groups exactly those windows that it
+takes for repeated, and loses none.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from starmart.llm import sketches
-from starmart.llm.arrays import RunHashes, byte_codes, not_space, row_of, text_slices, window_starts, word_bounds
-from starmart.llm.repeats import SPANS, Items, OpenItems, covered, first_holders, held_earlier, row_spans, span_rows, spans_by_row
+from starmart.llm.arrays import RunHashes, byte_codes, not_space, row_of, text_slices, word_bounds
+from starmart.llm.repeats import SPANS, Items, OpenItems, anchored, covered, first_holders, held_earlier, row_spans, span_rows, spans_by_row, text_bytes
 from starmart.llm.tables import Scratch, texts_of, with_columns, with_row_key
 
 
@@ -27,9 +27,8 @@ def _windows(width: int):
     def items(batch: pa.RecordBatch) -> Iterator[Items]:
         for first, offsets, data in text_slices(texts_of(batch)):
             starts, ends, before = word_bounds(offsets, data, not_space())
-            at = window_starts(before, width)
-            words = RunHashes(RunHashes(byte_codes()[data]).of(starts, ends))
-            yield Items(first, before, row_of(before)[at], at, at + width, words.windows(width)[at], words, data)
+            words = RunHashes(byte_codes()[data]).of(starts, ends)
+            yield anchored(first, before, words, RunHashes(words), width)
 
     return items
 
@@ -64,7 +63,7 @@ def _cut(with_text: bool):
     return run
 
 
-def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = True, sketch_bits: int = sketches.WIDTH_BITS) -> DataFrame:
+def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = True) -> DataFrame:
     """Remove each word covered by a window whose words also stand in a document with a smaller id.
 
     Words are what white space separates. Windows are judged on the input,
@@ -81,12 +80,15 @@ def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = Tr
     keyed = with_row_key(docs.drop("n_words", "n_removed", "kept_sha256"))
     slim = keyed.select("_id", "_mark", "text")
     work = Scratch(docs.sparkSession, "window-dedup")
-    windows = OpenItems(slim, _windows(width), work, sketch_bits)
+    windows = OpenItems(slim, _windows(width), work, text_bytes(slim) // 64, 2)
 
     def rows_of(batches):
         for batch in batches:
             for x in windows_of(batch):
-                yield span_rows(batch, x, x.key)
+                n = x.end - x.start - width + 1
+                at = np.repeat(x.start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                each = x._replace(row=np.repeat(x.row, n), start=at, end=at + width)
+                yield span_rows(batch, each, x.hashes.of(at, at + width))
 
     windows_of = windows.of
     found = work.write(slim.mapInArrow(rows_of, SPANS), "windows")

@@ -52,7 +52,7 @@ def test_groups_match_brute_force(spark, words, percent, seed):
                     root[a] = root[b] = min(root[a], root[b])
     for _ in sets:
         root = {i: root[r] for i, r in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words, percent, sketch_bits=18).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words, percent).collect()}
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
     assert 10 < len(set(root.values())) < len(root) - 10
 
@@ -75,6 +75,6 @@ def test_linked_sets_share_a_block(percent):
 
 def test_groups_of_odd_tables(spark):
     rows = [(1, "a b c d e f", "k", 1), (2, "a b c d e f", None, 1), (2, "a b c d e f", None, 1), (None, "a b c d e f", "k", 1), (3, None, "k", 1)]
-    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), sketch_bits=18).collect()
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got) == [(0, 2, None), (1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3)]
-    assert near_duplicate_groups(spark.createDataFrame([], SCHEMA), sketch_bits=18).count() == 0
+    assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -53,7 +53,7 @@ def test_windows_match_brute_force(spark, width):
     rows = made_up_documents()
     expected = expected_words(rows, width)
     assert sum(x[1] for x in expected.values()) > 100
-    got = drop_repeated_windows(spark.createDataFrame(rows, SCHEMA), width, sketch_bits=18)
+    got = drop_repeated_windows(spark.createDataFrame(rows, SCHEMA), width)
     assert got.columns == ["doc_id", "text", "key", "start", "n_words", "n_removed", "kept_sha256"]
     for r in got.collect():
         assert (r.n_words, r.n_removed, r.kept_sha256) == expected[r.doc_id][:3]
@@ -63,9 +63,9 @@ def test_windows_match_brute_force(spark, width):
 def test_windows_of_odd_tables(spark):
     text = "one two three four five six"
     rows = [(1, text, "a", 1), (2, text, "b", 2), (2, text, "b", 2), (None, text, "c", 3), (2, "other text here", None, None)]
-    got = drop_repeated_windows(spark.createDataFrame(rows, SCHEMA), 3, sketch_bits=18).collect()
+    got = drop_repeated_windows(spark.createDataFrame(rows, SCHEMA), 3).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 6, 6), (1, 6, 0), (2, 3, 0), (2, 6, 6), (2, 6, 6)]
-    assert drop_repeated_windows(spark.createDataFrame([], SCHEMA), 3, sketch_bits=18).count() == 0
+    assert drop_repeated_windows(spark.createDataFrame([], SCHEMA), 3).count() == 0
 
 
 def expected_bytes(rows, width):
@@ -91,12 +91,12 @@ def test_strings_match_brute_force(spark, monkeypatch, width, together):
     rows = made_up_documents(5)
     expected = expected_bytes(rows, width)
     assert sum(x[1] for x in expected.values()) > 1000
-    for r in suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, SCHEMA), width, sketch_bits=18).collect():
+    for r in suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, SCHEMA), width).collect():
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id]
 
 
 def test_strings_of_empty_table(spark):
-    assert suffix_dedup.drop_repeated_strings(spark.createDataFrame([], SCHEMA), 16, sketch_bits=18).count() == 0
+    assert suffix_dedup.drop_repeated_strings(spark.createDataFrame([], SCHEMA), 16).count() == 0
 
 
 def test_suffixes_sort_as_their_text():
