@@ -251,7 +251,9 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
         for batch in batches:
             ids = batch.column("_id").to_numpy()
             for x in contexts_of(batch):
-                x = x.where(named.may_hold(held_by(_context_keys(x), ids[x.first + x.row])))
+                pair = held_by(_context_keys(x), ids[x.first + x.row])
+                _, once = np.unique(pair, return_index=True)  # a text may repeat a context any number of times
+                x = x.where(once[named.may_hold(pair[once])])
                 texts = [x.values[a:b].tobytes() for a, b in zip(x.start.tolist(), x.end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({"key": _context_keys(x).view(np.int64), "first": ids[x.first + x.row], "context": pa.array(texts, pa.binary())})
 
