@@ -16,6 +16,7 @@ from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.license_scan import scan_licenses
 from starmart.llm.packing import pack_documents
 from starmart.llm.quality_rules import COUNTS, judge_quality
+from starmart.llm.sentence_pieces import encode_documents
 from starmart.llm.suffix_dedup import drop_repeated_strings
 from starmart.llm.tables import read
 from starmart.llm.token_counts import count_tokens
@@ -27,6 +28,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and which exceed a context of 1,024."""
     return count_tokens(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from starmart.llm import sketches
 from starmart.llm.arrays import RunHashes, byte_codes, row_of, text_slices, window_starts
-from starmart.llm.repeats import SPANS, Items, OpenItems, anchored, covered, first_holder_keys, first_holders, held_by, row_spans, span_rows, spans_by_row, text_bytes
+from starmart.llm.repeats import SPANS, Items, OpenItems, anchored, covered, first_holder_keys, first_holders, held_by, row_spans, span_rows, text_bytes
 from starmart.llm.tables import Scratch, texts_of, with_columns, with_row_key
 
 #: Bytes that the multikey sort looks at; longer common prefixes go to blind tries.
@@ -267,13 +267,19 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     strings = contexts.join(many, "anchor", "left_semi").select("key", "first", "context").mapInArrow(_strings(width), "key long, _id long, context_key long, `from` int")
     more = strings.join(first_holders(strings), "key").where(F.col("_id") > F.col("first")).select(F.col("context_key").alias("key"), "first", "from", (F.col("from") + width).alias("to"))
 
-    origins = firsts.select("key", "first", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to")).unionByName(spans).unionByName(more)
+    # One row for each context with all that earlier documents hold of it, so a common one doesn't multiply.
+    own = firsts.select("key", "first", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
+    earlier = own.unionByName(spans).unionByName(more).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "from", "to")).alias("held"))
+    held = F.filter("held", lambda x: x["first"] < F.col("_id"))
     removed = (
-        found.join(origins, "key")
-        .where(F.col("_id") > F.col("first"))
-        .select("_id", "_mark", (F.col("start") + F.col("from")).alias("start"), F.coalesce(F.col("start") + F.col("to"), "end").alias("end"))
+        found.join(earlier, "key")
+        .withColumn("held", held)
+        .where(F.size("held") > 0)
+        .select("_id", "_mark", F.transform("held", lambda x: F.struct((F.col("start") + x["from"]).alias("start"), F.coalesce(F.col("start") + x["to"], F.col("end")).alias("end"))).alias("spans"))
     )
-    spans = work.write(spans_by_row(removed.unionByName(open_contexts.settled)), "removed")
+    settled = open_contexts.settled.select("_id", "_mark", F.array(F.struct("start", "end")).alias("spans"))
+    by_row = removed.unionByName(settled).groupBy("_id", "_mark").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = work.write(by_row.select("_id", "_mark", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "removed")
     for name in ("contexts", "firsts", "shared", "texts", "settled"):
         work.drop(name)
     new = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
