@@ -35,12 +35,13 @@ NULL_TOKENS = [
     "null",
 ]
 
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-DATE_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DATE_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIME_24H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?$"
-TIME_12H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))? ?([AaPp][Mm])$"
+# Patterns end in \z: a $ would also accept a line break after the value.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+DATE_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+DATE_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIME_24H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?\z"
+TIME_12H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))? ?([AaPp][Mm])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -124,17 +124,15 @@ def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[Lo
     rejected = spark.read.parquet(quarantine_path)
     rejected.write.mode("append").parquet(wh.path("landing_quarantine"))
 
-    accepted, obs = observed_rows(
-        accepted_rows(converted, broadcast_if_small(rejected.select("file_path"))).withColumn("load_id", F.lit(load_id))
-    )
+    accepted = accepted_rows(converted, broadcast_if_small(rejected.select("file_path"))).withColumn("load_id", F.lit(load_id))
     accepted.write.mode("append").parquet(wh.path("raw_sales_data"))
 
     report = LoadReport()
     report.counts["files_listed"] = feed.files.count()
     report.counts["files_eligible"] = classify_files(feed.files).where("eligible").count()
     report.counts["files_rejected"] = rejected.count()
-    report.counts["raw_rows"] = obs.get["rows"]
     batch = wh.read("raw_sales_data").where(F.col("load_id") == load_id)
+    report.counts["raw_rows"] = batch.count()
     return report, batch
 
 
@@ -188,9 +186,8 @@ def stage_tables(
 
     def write(name: str) -> Callable[[], int]:
         def run() -> int:
-            sliced, obs = observed_rows(stage(snapshot, name, cleaner))
-            sliced.write.mode("overwrite").parquet(wh.path(name))
-            return obs.get["rows"]
+            stage(snapshot, name, cleaner).write.mode("overwrite").parquet(wh.path(name))
+            return wh.read(name).count()
 
         return run
 
@@ -289,7 +286,8 @@ def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) ->
     path = wh.scratch("fact_new")
     fact_rows(resolve_keys(unseen_invoices(firsts, fact, raw.count()), dims)).write.parquet(path)
     new_rows = wh.spark.read.parquet(path)
-    report.counts["candidate_rows"] = obs.get["rows"]
+    # An input without rows is pruned from the plan, and then the observed step never runs.
+    report.counts["candidate_rows"] = candidates(wide).count() if new_rows.isEmpty() else obs.get["rows"]
 
     problems = checks.fact_key_problems(new_rows, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS})
     if not problems.isEmpty():

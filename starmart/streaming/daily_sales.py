@@ -3,16 +3,11 @@
 A row is late when its file arrived at or after its sale date's midnight
 UTC plus 72 hours; late rows never change on-time figures.
 
-* On-time rows are aggregated per (sale day, branch, city) with a watermark
-  of 72 hours on the sale day, in append mode: a day's figures are emitted
-  once, when a sale dated more than three days later has been seen - files
-  arrive in order and sales precede their file, so no on-time row for that
-  day can still come. State is dropped as days close, so it stays bounded.
-* Late rows are counted per (sale day, branch, city) in a second query whose
-  complete result replaces the late-count table each micro-batch.
-
-Days still open when a feed ends have not been emitted yet; ``final_figures``
-reports them from the landed rows so a finished feed has a complete answer.
+Each micro-batch writes its partial sums per (sale day, branch, city) to a
+folder of its own, which a replay replaces. A day's figures are the sums of
+all partials. What closes a day is the arrival of files, never the sale dates
+in them: once a file has arrived 72 hours after the day's midnight, no on-time
+row for it can still come. A sale dated in the future closes nothing.
 """
 
 from __future__ import annotations
@@ -34,88 +29,52 @@ def is_late() -> Column:
 
 def sales_rows(raw: DataFrame) -> DataFrame:
     """Landed rows with a date and a cleaned branch and city, marked late or on time."""
-    return (
-        raw.select(
-            F.col("date").alias("full_date"),
-            clean_label("branch").alias("branch_name"),
-            clean_label("city").alias("city"),
-            F.col("sales"),
-            is_late().alias("late"),
-            F.timestamp_seconds(F.unix_date("date").cast("long") * 86400).alias("sale_ts"),
-        )
-        .where(F.col("full_date").isNotNull() & F.col("branch_name").isNotNull() & F.col("city").isNotNull())
+    return raw.select(
+        F.col("date").alias("full_date"),
+        clean_label("branch").alias("branch_name"),
+        clean_label("city").alias("city"),
+        F.col("sales"),
+        F.col("file_arrived_at"),
+        is_late().alias("late"),
+    ).where(F.col("full_date").isNotNull() & F.col("branch_name").isNotNull() & F.col("city").isNotNull())
+
+
+KEY = ["full_date", "branch_name", "city"]
+PARTIALS = (
+    "full_date date, branch_name string, city string, on_time_rows bigint, on_time_sales decimal(38,10), "
+    "late_rows bigint, newest_file timestamp"
+)
+
+
+def partial_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(
+        F.count_if(~F.col("late")).alias("on_time_rows"),
+        F.sum(F.when(~F.col("late"), F.col("sales"))).cast("decimal(38,10)").alias("on_time_sales"),
+        F.count_if("late").alias("late_rows"),
+        F.max("file_arrived_at").alias("newest_file"),
     )
 
 
-def on_time_figures(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(~F.col("late"))
-        .withWatermark("sale_ts", "72 hours")
-        .groupBy("sale_ts", "full_date", "branch_name", "city")
-        .agg(F.count(F.lit(1)).alias("on_time_rows"), F.sum("sales").alias("on_time_sales"))
-        .drop("sale_ts")
-    )
-
+def start_daily_sales_stream(spark: SparkSession, raw_path: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Start summing the landed rows, many files to a micro-batch."""
 
-def late_counts(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("late")).groupBy("full_date", "branch_name", "city").agg(
-        F.count(F.lit(1)).alias("late_rows")
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        partial_sums(sales_rows(batch)).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
 
+    stream = spark.readStream.schema(schemas.RAW_SCHEMA).option("maxFilesPerTrigger", 1000).parquet(raw_path)
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint_dir}/partials")
+    return writer.trigger(availableNow=True).start()
 
-def start_daily_sales_streams(
-    spark: SparkSession, raw_path: str, out_dir: str, checkpoint_dir: str
-) -> list[StreamingQuery]:
-    """Start the on-time (append) and late-count (complete) queries over the raw rows."""
-    stream = spark.readStream.schema(schemas.RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(raw_path)
-    rows = sales_rows(stream)
-    on_time = (
-        on_time_figures(rows)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/on_time")
-        .option("checkpointLocation", f"{checkpoint_dir}/on_time")
-        .trigger(availableNow=True)
-        .start()
-    )
 
-    def replace_late(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-
-    late = (
-        late_counts(rows)
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace_late)
-        .option("checkpointLocation", f"{checkpoint_dir}/late")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return [on_time, late]
-
-
-def final_figures(spark: SparkSession, out_dir: str, raw: DataFrame) -> DataFrame:
-    """Emitted on-time figures, days still open at the end of the feed, and late counts."""
-    key = ["full_date", "branch_name", "city"]
-    emitted = spark.read.schema(
-        "full_date date, branch_name string, city string, on_time_rows bigint, on_time_sales decimal(38,10)"
-    ).parquet(f"{out_dir}/on_time")
-    rows = sales_rows(raw)
-    still_open = (
-        rows.where(~F.col("late"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("on_time_rows"), F.sum("sales").alias("on_time_sales"))
-        .join(emitted.select(*key), key, "left_anti")
-    )
-    on_time = emitted.unionByName(still_open)
-    late_all = spark.read.schema(
-        "full_date date, branch_name string, city string, late_rows bigint, batch bigint"
-    ).parquet(f"{out_dir}/late")
-    last = late_all.agg(F.max("batch")).first()[0]
-    late = late_all.where(F.col("batch") == last).drop("batch") if last is not None else None
-    out = on_time.join(late, key, "full_outer") if late is not None else on_time.withColumn("late_rows", F.lit(0))
-    return out.select(
-        *key,
-        F.coalesce("on_time_rows", F.lit(0)).cast("long").alias("on_time_rows"),
-        F.col("on_time_sales").cast("decimal(38,10)").alias("on_time_sales"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
+def daily_figures(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
+    """Figures per day, branch and city; with ``closed_only`` just of days whose on-time figures are final."""
+    partials = spark.read.schema(PARTIALS).parquet(f"{out_dir}/partials")
+    figures = partials.groupBy(*KEY).agg(
+        F.sum("on_time_rows").alias("on_time_rows"),
+        F.sum("on_time_sales").cast("decimal(38,10)").alias("on_time_sales"),
+        F.sum("late_rows").alias("late_rows"),
     )
+    if closed_only:
+        newest = partials.agg(F.max(F.unix_micros("newest_file"))).first()[0]
+        figures = figures.where(utc_midnight_micros("full_date") + F.lit(LATE_AFTER_MICROS) <= F.lit(newest))
+    return figures

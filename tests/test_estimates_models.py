@@ -108,7 +108,7 @@ def test_rating_model_matches_dense_least_squares(spark, sf):
     assert got["rmse"] == pytest.approx(rmse, abs=1e-6)
 
 
-def test_forecast_is_the_weekday_mean_of_the_last_eight_weeks(spark, sf):
+def test_forecast_weighs_the_whole_history(spark, sf):
     import pandas as pd
 
     w = prior_warehouse(spark, sf)
@@ -116,16 +116,17 @@ def test_forecast_is_the_weekday_mean_of_the_last_eight_weeks(spark, sf):
         w["sales_fact"].join(w["date_dim"], "date_id").where(F.col("full_date").isNotNull())
         .groupBy("branch_id", "full_date").agg(F.sum("total").cast("double").alias("sales")).toPandas()
     )
+    daily["full_date"] = pd.to_datetime(daily["full_date"])
+    last = daily["full_date"].max()
     got = models.daily_sales_forecast(spark, sf).toPandas()
     for branch_id, g in daily.groupby("branch_id"):
-        last = g["full_date"].max()
-        recent = g[g["full_date"] > last - pd.Timedelta(days=56)]
         f = got[got["branch_id"] == branch_id].sort_values("forecast_date")
-        assert len(f) == 28
-        assert f["forecast_date"].iloc[0] == last + pd.Timedelta(days=1)
-        for _, row in f.iterrows():
-            same_day = recent[pd.to_datetime(recent["full_date"]).dt.dayofweek == pd.Timestamp(row["forecast_date"]).dayofweek]
-            assert row["forecast_sales"] == pytest.approx(same_day["sales"].fillna(0).sum() / 8, abs=1e-6)
+        assert list(pd.to_datetime(f["forecast_date"])) == list(pd.date_range(last + pd.Timedelta(days=1), periods=28))
+        sales = dict(zip(g["full_date"], g["sales"].fillna(0)))
+        weeks = (last - g["full_date"].min()).days // 7 + 1
+        for day, value in zip(pd.to_datetime(f["forecast_date"]).iloc[:7], f["forecast_sales"]):
+            past = [(0.5 ** (i / 8), sales.get(day - pd.Timedelta(weeks=i + 1), 0.0)) for i in range(weeks)]
+            assert value == pytest.approx(sum(a * b for a, b in past) / sum(a for a, _ in past), abs=1e-6)
 
 
 def test_every_branch_gets_one_segment(spark, sf):
