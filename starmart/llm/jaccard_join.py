@@ -261,17 +261,27 @@ def _sets_of(sketch: sketches.Sketch, words: int):
     return run
 
 
-def _verified(pairs: DataFrame, slim: DataFrame, words: int, percent: int, work: Scratch, name: str) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough."""
+def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, work: Scratch, name: str) -> DataFrame:
+    """The shingle sets of the documents in ``pairs``."""
     ids = sketches.count(pairs, _ids_in, 2 * pairs.count(), least=1)
-    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, shingles array<long>"), f"{name}-sets")
+    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, shingles array<long>"), name)
     ids.destroy()
+    return sets
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough."""
     one, other = (sets.select(F.col("_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     united = F.size("of_a") + F.size("of_b") - both
-    checked = work.write(pairs.join(one, "a").join(other, "b").groupBy("a", "b").agg(F.max(100 * both >= percent * united).alias("linked")), name)
-    work.drop(f"{name}-sets")
-    return checked
+    return pairs.join(one, "a").join(other, "b").select("a", "b", (100 * both >= percent * united).alias("linked")).groupBy("a", "b").agg(F.max("linked").alias("linked"))
+
+
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose documents are in different groups."""
+    roots = [groups.select(F.col("_id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
+    joined = pairs.join(roots[0], "a", "left").join(roots[1], "b", "left")
+    return joined.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select(*pairs.columns)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -298,17 +308,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return rows.repartition("key").sortWithinPartitions("key", "whole", "n", "_id").mapInArrow(_propose(percent, pairs_of), "key long, a long, b long, same boolean").where("a <> b")
 
     trees = work.write(proposed(shared.withColumn("root", F.col("_id")), "forest"), "trees")
-    checked = _verified(work.write(trees.where("not same").select("a", "b").distinct(), "pairs"), known, words, percent, work, "checked")
+    pairs = work.write(trees.where("not same").select("a", "b").distinct(), "pairs")
+    sets = _shingles_of(pairs, known, words, work, "sets")
+    # A document's pair with the smallest id comes first; it mostly settles the others, which then need no check.
+    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    checked = work.write(_verified(nearest, sets, percent), "checked")
     links = trees.where("same").select("a", "b").unionByName(checked.where("linked").select("a", "b")).distinct()
     groups = components(links, work, "groups")
+    rest = _between(pairs, groups).join(checked, ["a", "b"], "left_anti")
+    others = work.write(_verified(rest, sets, percent), "others")
+
+    def joined(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        stars = groups.select(F.col("_id").alias("a"), F.col("root").alias("b"))
+        return components(stars.unionByName(links.where("linked").select("a", "b")), work, name)
 
-    failed = trees.where("not same").join(checked.where("not linked"), ["a", "b"]).select("key").distinct()
+    groups = joined(groups, others, "tree-groups")
+    failed = _between(trees.where("not same").select("a", "b", "key"), groups).select("key").distinct()
     doubtful = shared.join(failed, "key", "left_semi").join(groups, "_id", "left").withColumn("root", F.coalesce("root", "_id"))
-    more = work.write(proposed(doubtful, "unconnected").select("a", "b").distinct().join(checked, ["a", "b"], "left_anti"), "more")
+    more = proposed(doubtful, "unconnected").select("a", "b").distinct()
+    more = work.write(_between(more, groups).join(checked.unionByName(others), ["a", "b"], "left_anti"), "more")
     if not more.isEmpty():
-        late = _verified(more, known, words, percent, work, "late").where("linked")
-        stars = groups.select(F.col("_id").alias("a"), F.col("root").alias("b"))
-        groups = components(stars.unionByName(late.select("a", "b")), work, "all-groups")
+        late = work.write(_verified(more, _shingles_of(more, known, words, work, "late-sets"), percent), "late")
+        groups = joined(groups, late, "all-groups")
     keys.destroy()
     sizes = work.write(signed.select("_id", "n").join(groups, "_id", "left"), "result")
     for name in [x.rsplit("/", 1)[1] for x in work.made if not x.endswith("/result")]:
