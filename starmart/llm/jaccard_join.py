@@ -256,7 +256,35 @@ def _sets_of(sketch: sketches.Sketch, words: int):
             batch = batch.take(pa.array(wanted))
             for first, sizes, hashes in shingle_sets(batch, words):
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
-                yield pa.RecordBatch.from_pydict({"_id": ids[wanted[first : first + len(sizes)]], "shingles": lists})
+                parity = [_parity(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
+                yield pa.RecordBatch.from_pydict({"_id": ids[wanted[first : first + len(sizes)]], "n": sizes.astype(np.int64), "parity": pa.array(parity, pa.binary()), "shingles": lists})
+
+    return run
+
+
+def _parity(hashes: np.ndarray) -> bytes:
+    """A bit sketch with two to four bits for each shingle."""
+    size = max(64, 1 << (2 * len(hashes)).bit_length())
+    flips = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def _plausible(percent: int):
+    """Drops pairs whose sketches differ in more bits than linked sets can; the larger sketch folds to the smaller."""
+
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for a, b, n in zip(*(batch.column(c).to_pylist() for c in ("of_a", "of_b", "n")), strict=True):
+                one, other = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+                while len(one) != len(other):
+                    if len(one) > len(other):
+                        one, other = other, one
+                    half = len(other) // 2
+                    other = other[:half] ^ other[half:]
+                apart = int(np.bitwise_count(one ^ other).sum(dtype=np.int64))
+                keep.append((100 + percent) * apart <= (100 - percent) * n)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -264,13 +292,19 @@ def _sets_of(sketch: sketches.Sketch, words: int):
 def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, work: Scratch, name: str) -> DataFrame:
     """The shingle sets of the documents in ``pairs``."""
     ids = sketches.count(pairs, _ids_in, 2 * pairs.count(), least=1)
-    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, shingles array<long>"), name)
+    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, n long, parity binary, shingles array<long>"), name)
     ids.destroy()
     return sets
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough."""
+    """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough; pairs that can't be are left out.
+
+    Sets are large, so only pairs that agree in a sketch a hundredth of their size get them.
+    """
+    small = [sets.select(F.col("_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"of_{c}")) for c in "ab"]
+    sketched = pairs.join(small[0], "a").join(small[1], "b").select("a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("n"))
+    pairs = sketched.mapInArrow(_plausible(percent), "a long, b long").distinct()
     one, other = (sets.select(F.col("_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     united = F.size("of_a") + F.size("of_b") - both
