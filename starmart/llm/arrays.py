@@ -12,8 +12,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+#: Bytes of text worked on at once, so that its hashes stay in a core's cache; a longer text makes a slice of its own.
+SLICE_BYTES = 1 << 15
 
 #: The separators of words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -127,10 +127,8 @@ def window_starts(before: np.ndarray, width: int) -> np.ndarray:
     n = int(before[-1])
     whole = np.ones(n, bool)
     if width > 1 and n:  # the last width - 1 items of a row start no window
-        drop = np.zeros(n + 1, np.int32)
-        np.add.at(drop, np.maximum(before[1:] - (width - 1), before[:-1]), 1)
-        np.add.at(drop, before[1:], -1)
-        whole = np.cumsum(drop[:-1]) == 0
+        last = before[1:, None] - np.arange(1, width)
+        whole[last[last >= before[:-1, None]]] = False
     return np.flatnonzero(whole)
 
 

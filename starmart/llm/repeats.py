@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import sketches
-from starmart.llm.arrays import RunHashes, mix, row_of, window_starts
+from starmart.llm.arrays import RunHashes, mix, window_starts
 from starmart.llm.tables import Scratch
 
 _LOW = np.uint64(24)
@@ -54,20 +54,23 @@ class Items(NamedTuple):
 def anchored(first: int, before: np.ndarray, values: np.ndarray, hashes: RunHashes, width: int) -> Items:
     """The windows of ``width`` values of a slice, joined where they share an anchor and keyed by it."""
     at, gram = window_starts(before, width), width // 2
-    grams = hashes.unmixed_windows(gram)
-    best = (grams >> _LOW << _LOW) | np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << 24) - 1)
+    best = hashes.unmixed_windows(gram)
+    best >>= _LOW
+    best <<= _LOW
+    best |= np.arange(len(best), dtype=np.uint64) & np.uint64((1 << 24) - 1)
     reach, all_grams = 1, width - gram + 1
     if len(at):
         while reach * 2 <= all_grams:
             best, reach = np.minimum(best[:-reach], best[reach:]), reach * 2
         if reach < all_grams:
             best = np.minimum(best[: -(all_grams - reach)], best[all_grams - reach :])
-    best, row = best[at], row_of(before)[at]
+    best = best[at]
     new = np.ones(len(at), bool)
-    new[1:] = (best[1:] != best[:-1]) | (row[1:] != row[:-1])
+    new[1:] = best[1:] != best[:-1]  # an anchor's place is in its value, so rows never share one
     begin = np.flatnonzero(new)
     end = at[np.r_[begin[1:], len(at)][: len(begin)] - 1] + width
-    return Items(first, before, row[begin], at[begin], end, mix(best[begin] >> _LOW), hashes, values)
+    start = at[begin]
+    return Items(first, before, np.searchsorted(before, start, "right") - 1, start, end, mix(best[begin] >> _LOW), hashes, values)
 
 
 ItemsOf = Callable[[pa.RecordBatch], Iterator[Items]]

@@ -71,13 +71,14 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
     for block, parts in groupby(rows, key=lambda row: row[0]):
         counts = np.zeros(1 << _BLOCK_BITS, np.uint8)
-        for _, n, steps in parts:
+        for i, (_, n, steps) in enumerate(parts):
             cells = np.cumsum(np.frombuffer(pa.decompress(steps, n * 4, "zstd", asbytes=True), np.uint32), dtype=np.uint32)
             again = np.zeros(n, bool)
             again[1:] = cells[1:] == cells[:-1]
             counts[cells[~again]] += 1
             counts[cells[again]] += 1
-            np.minimum(counts, 2, out=counts)
+            if i % 100 == 99:  # a part adds two at most, and a cell holds up to 255
+                np.minimum(counts, 2, out=counts)
         bits = pa.compress(np.packbits(counts >= least, bitorder="little").tobytes(), "zstd", asbytes=True)
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": pa.array([bits], pa.binary())})
 
@@ -109,6 +110,6 @@ def count(rows: DataFrame, keys_of: Keys, expected: int, least: int = 2) -> Sket
     merged = sent.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_merge, least=least), "block int, bits binary")
     size = (1 << _BLOCK_BITS) // 8
     out = np.zeros((DEPTH << bits) // 8, np.uint8)
-    for block, packed in merged.toLocalIterator():
+    for block, packed in merged.collect():  # 64 MB at most, merged by all tasks at once
         out[block * size : (block + 1) * size] = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
     return Sketch(rows.sparkSession.sparkContext.broadcast(out), bits)

@@ -91,10 +91,19 @@ class BlindTrie:
 
 def _word(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Eight bytes from each position as a number that sorts as they do."""
-    out = np.zeros(len(at), np.uint64)
-    for i in range(8):
-        out = out << np.uint64(8) | text[at + i]
-    return out
+    every = np.ndarray(max(0, len(text) - 7), ">u8", text, strides=(1,))
+    return every[at].astype(np.uint64)
+
+
+def _sort_pairs(text: np.ndarray, at: np.ndarray, order: np.ndarray, lo: np.ndarray, depth: int) -> None:
+    """Groups of two different strings need no trie: one comparison orders them, in place."""
+    one, two = order[lo], order[lo + 1]
+    swap, told = np.zeros(len(lo), bool), np.zeros(len(lo), bool)
+    for i in range(SHALLOW, depth, 8):
+        a, b = (_word(text, at[x] + min(i, depth - 8)) for x in (one, two))
+        swap |= ~told & (b < a)
+        told |= a != b
+    order[lo[swap]], order[lo[swap] + 1] = two[swap], one[swap]
 
 
 def sorted_suffixes(text: np.ndarray, at: np.ndarray, within: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +121,12 @@ def sorted_suffixes(text: np.ndarray, at: np.ndarray, within: np.ndarray, depth:
         differs |= _word(text, at[order] + min(i, depth - 8)) != _word(text, at[head] + min(i, depth - 8))
     group = np.cumsum(new) - 1
     bounds = np.r_[np.flatnonzero(new), len(at)]
+    unsorted = np.unique(group[differs])
+    of_two = np.diff(bounds)[unsorted] == 2
+    _sort_pairs(text, at, order, bounds[unsorted[of_two]], depth)
+    new[bounds[unsorted[of_two]] + 1] = True
     raw = text.tobytes()
-    for g in np.unique(group[differs]).tolist():
+    for g in unsorted[~of_two].tolist():
         lo, hi = int(bounds[g]), int(bounds[g + 1])
         members = order[lo:hi].tolist()
         trie = None
