@@ -278,11 +278,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     few = contexts.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("key").select("key", "first", "context")
     spans = few.mapInArrow(_sort_contexts(width), "key long, first long, `from` int, `to` int")
     strings = contexts.join(many, "anchor", "left_semi").select("key", "first", "context").mapInArrow(_strings(width), "key long, _id long, context_key long, `from` int")
-    more = strings.join(first_holders(strings), "key").where(F.col("_id") > F.col("first")).select(F.col("context_key").alias("key"), "first", "from", (F.col("from") + width).alias("to"))
+    more = strings.join(work.write(first_holders(strings), "first-strings"), "key").where(F.col("_id") > F.col("first")).select(F.col("context_key").alias("key"), "first", "from", (F.col("from") + width).alias("to"))
 
     # One row for each context with all that earlier documents hold of it, so a common one doesn't multiply.
     own = firsts.select("key", "first", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
-    earlier = own.unionByName(spans).unionByName(more).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "from", "to")).alias("held"))
+    # It is written first: a join can split a common context's rows only if no aggregate shares its stage.
+    by_context = own.unionByName(spans).unionByName(more).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "from", "to")).alias("held"))
+    earlier = work.write(by_context, "earlier")
     held = F.filter("held", lambda x: x["first"] < F.col("_id"))
     removed = (
         found.join(earlier, "key")
@@ -293,7 +295,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     settled = open_contexts.settled.select("_id", "_mark", F.array(F.struct("start", "end")).alias("spans"))
     by_row = removed.unionByName(settled).groupBy("_id", "_mark").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = work.write(by_row.select("_id", "_mark", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "removed")
-    for name in ("contexts", "firsts", "shared", "texts", "settled"):
+    for name in ("contexts", "firsts", "shared", "texts", "first-strings", "earlier", "settled"):
         work.drop(name)
     new = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([*keyed.drop("_id", "_mark").schema, *new, T.StructField("kept_sha256", T.StringType())])

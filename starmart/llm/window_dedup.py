@@ -92,9 +92,10 @@ def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = Tr
 
     windows_of = windows.of
     found = work.write(slim.mapInArrow(rows_of, SPANS), "windows")
-    removed = held_earlier(found, first_holders(found)).unionByName(windows.settled)
+    firsts = work.write(first_holders(found), "firsts")  # written, so that the join can split a common window's rows
+    removed = held_earlier(found, firsts).unionByName(windows.settled)
     spans = work.write(spans_by_row(removed), "removed")
-    for name in ("windows", "settled"):
+    for name in ("windows", "firsts", "settled"):
         work.drop(name)
     windows.close()
     new = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_sha256", T.StringType())]
