@@ -71,24 +71,6 @@ def restrict_delete_check(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def width_violations(df: DataFrame, table: str) -> DataFrame:
-    """Values of a dimension longer than its declared widths."""
-    parts = []
-    for col, width in schemas.DIMENSION_WIDTHS.get(table, {}).items():
-        if col not in df.columns:
-            continue
-        length = code_point_length(F.col(col))
-        parts.append(
-            df.where(length > width).select(
-                F.lit(col).alias("column_name"), F.col(col).cast("string").alias("value"),
-                F.lit(width).alias("width"), length.alias("length"),
-            )
-        )
-    if not parts:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, width int, length int")
-    return _union(parts)
-
-
 def too_wide(table: str) -> Column:
     """True for a row of ``table`` with any value longer than its declared width."""
     cond = F.lit(False)

@@ -69,11 +69,6 @@ def new_members(staged: DataFrame, existing: DataFrame, spec: DimensionSpec, sta
     return number_members(fresh, spec.id_column, start_after).select(*spec.columns)
 
 
-def extend_dimension(staged: DataFrame, existing: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """New members only, with ids after the highest existing one; existing rows never change."""
-    return new_members(staged, existing, spec, max_id(existing, spec.id_column))
-
-
 def member_key(spec: DimensionSpec) -> Column:
     """The key parts as text joined by '|': dates yyyy-MM-dd, NULL written \\N."""
     parts = []

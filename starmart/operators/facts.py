@@ -109,18 +109,6 @@ def build_fact(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return fact_rows(resolve_keys(first_per_invoice(candidates(wide)), dims))
 
 
-def insert_new(wide: DataFrame, dims: dict[str, DataFrame], existing_fact: DataFrame) -> DataFrame:
-    """Fact rows for invoices the existing fact lacks; existing invoices are never touched."""
-    return insert_new_from(candidates(wide), dims, existing_fact)
-
-
-def insert_new_from(cands: DataFrame, dims: dict[str, DataFrame], existing_fact: DataFrame) -> DataFrame:
-    """Like ``insert_new`` for rows already filtered to candidates."""
-    firsts = first_per_invoice(cands)
-    unseen = firsts.join(existing_fact.select("invoice_id"), "invoice_id", "left_anti")
-    return fact_rows(resolve_keys(unseen, dims))
-
-
 def rejoin_staging(slices: dict[str, DataFrame]) -> DataFrame:
     """The seven staging slices joined back on (file_path, line_no, invoice_id).
 
@@ -172,8 +160,6 @@ __all__ = [
     "fact_rows",
     "first_per_invoice",
     "ineligibility_reason",
-    "insert_new",
-    "insert_new_from",
     "null_safe_match",
     "rejoin_staging",
     "resolve_keys",

@@ -29,6 +29,11 @@ def clean_per_row(df: DataFrame, fields: list[str]) -> DataFrame:
     return df.withColumns({f"_clean_{f}": clean_label(f) for f in fields})
 
 
+def labels_as_landed(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Leave labels as they are, for jobs that only ask which are NULL: cleaning changes none of that."""
+    return df.withColumns({f"_clean_{f}": F.col(f) for f in fields})
+
+
 def spelling_lookup(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Each distinct non-NULL spelling of the label fields with its cleaned form.
 
@@ -143,12 +148,6 @@ def stage(raw: DataFrame, name: str, cleaner: Cleaner = clean_per_row) -> DataFr
     return raw if fn is None else fn(raw, cleaner)
 
 
-def stage_all(
-    raw: DataFrame, names: list[str] | None = None, cleaner: Cleaner = clean_per_row
-) -> dict[str, DataFrame]:
-    return {name: stage(raw, name, cleaner) for name in (names or list(STAGERS))}
-
-
 def cleaned_wide(raw: DataFrame, cleaner: Cleaner = clean_per_row) -> DataFrame:
     """All staging columns of a raw row in one projection: the input of the fact load.
 

@@ -12,20 +12,17 @@ from starmart.sources.tables import read_feed, read_prior_warehouse
 
 
 def converted_feed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The eligible lines converted once, and the files refused.
+    """The eligible lines, converted as they are read, and the files refused.
 
-    Parsing is the costly part of landing, so the converted lines are written
-    once to a run folder and every later step reads them back: the refused
-    files are aggregated from that copy and the accepted rows are the copy
-    minus those files. The result rests on a written table, not on a long
-    lineage back to the delivered text.
+    Only the refused files are written, one row each. A job that needs a few
+    columns of the accepted rows then reads and converts only those, and no
+    copy of the feed stays behind.
     """
     feed = read_feed(spark, source_dir)
-    folder = new_run_folder(spark, "landing")
-    convert_lines(eligible_lines(feed.lines, feed.files)).write.parquet(f"{folder}/converted")
-    converted = spark.read.parquet(f"{folder}/converted")
-    rejected_files(converted).write.parquet(f"{folder}/rejected")
-    return converted, spark.read.parquet(f"{folder}/rejected")
+    converted = convert_lines(eligible_lines(feed.lines, feed.files))
+    path = f"{new_run_folder(spark, 'landing')}/rejected"
+    rejected_files(converted).write.parquet(path)
+    return converted, spark.read.parquet(path)
 
 
 def landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[Lo
     Every eligible line is converted once, into the run's scratch folder,
     with its count of failed values. The refused files are aggregated from
     that copy (to this load's quarantine), and the lines of the other files
-    are appended from it - parsing, the costly part, never runs twice. Every
+    are appended from it - parsing, the costly part, never runs twice. The
+    copy is removed after the append. Every
     file a load appends holds one ``load_id`` only, so reading this load's
     rows back - to stage a single batch - skips other loads' files on their
     Parquet statistics.
@@ -126,6 +127,7 @@ def land(wh: Warehouse, feed: Feed, tokens: list[str] | None = None) -> tuple[Lo
 
     accepted = accepted_rows(converted, broadcast_if_small(rejected.select("file_path"))).withColumn("load_id", F.lit(load_id))
     accepted.write.mode("append").parquet(wh.path("raw_sales_data"))
+    wh.drop_scratch(converted_path)
 
     report = LoadReport()
     report.counts["files_listed"] = feed.files.count()
@@ -284,7 +286,8 @@ def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) ->
     cands, obs = observed_rows(candidates(wide))
     firsts = first_per_invoice(cands)
     path = wh.scratch("fact_new")
-    fact_rows(resolve_keys(unseen_invoices(firsts, fact, raw.count()), dims)).write.parquet(path)
+    unseen = unseen_invoices(firsts, fact, raw.count()) if report.counts["fact_before"] else firsts
+    fact_rows(resolve_keys(unseen, dims)).write.parquet(path)
     new_rows = wh.spark.read.parquet(path)
     # An input without rows is pruned from the plan, and then the observed step never runs.
     report.counts["candidate_rows"] = candidates(wide).count() if new_rows.isEmpty() else obs.get["rows"]

@@ -70,6 +70,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: dict[str, DataFrame] = field(default_factory=dict)
+    _scratch: set[str] = field(default_factory=set, init=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, base: dict[str, DataFrame] | None = None) -> "Warehouse":
@@ -121,4 +122,14 @@ class Warehouse:
 
     def scratch(self, label: str) -> str:
         """A folder for intermediate results of this warehouse's jobs."""
-        return f"{self.root}/_work/{label}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:8]}"
+        self._scratch.add(path)
+        return path
+
+    def drop_scratch(self, path: str) -> None:
+        """Remove intermediate results that nothing reads any more; only folders that ``scratch`` named."""
+        if path not in self._scratch:
+            raise ValueError(f"not a scratch folder of this warehouse: {path}")
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._scratch.remove(path)

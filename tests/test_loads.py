@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from starmart import schemas
+from starmart.plans.facts import load_onto_prior
 from starmart.plans.warehouse import land, load_fact, raw_snapshot, refresh_dimensions, stage_tables
 from starmart.sources.storage import Warehouse
 from starmart.sources.tables import read_feed
@@ -17,12 +22,15 @@ def test_second_load_inserts_nothing_and_keeps_ids(spark, tmp_path):
     source = write_source(spark, str(tmp_path / "src"), golden_lines(), [golden_file()])
     wh = Warehouse(spark, str(tmp_path / "wh"))
     feed = read_feed(spark, source)
+    after = []
     for _ in range(2):
         land(wh, feed)
         raw = raw_snapshot(wh)
         stage_tables(wh, raw)
         refresh_dimensions(wh)
         report, _ = load_fact(wh, raw)
+        after.append(_snapshot(wh))
+    assert after[0] == after[1]
     assert wh.read("raw_sales_data").count() == 28
     assert report.counts["fact_inserted"] == 0
     assert wh.read("sales_fact").count() == 8
@@ -31,9 +39,20 @@ def test_second_load_inserts_nothing_and_keeps_ids(spark, tmp_path):
     assert _snapshot(wh) == first
 
 
-def test_replace_mode_is_refused_while_facts_use_members(spark, tmp_path):
-    import pytest
+def test_a_load_keeps_its_counts_and_no_copy_of_the_feed(spark, data_root):
+    wh, report, _ = load_onto_prior(spark, f"{data_root}/sf0.001", "counts-test")
+    kept = {r["step"]: r["count"] for r in wh.read("load_counts").collect()}
+    assert kept == report.counts | {"width_violations": report.width_violations}
+    assert kept["fact_after"] == wh.read("sales_fact").count()
+    assert not [x for x in os.listdir(f"{wh.root.removeprefix('file:')}/_work") if x.startswith("converted")]
+
 
+def test_only_own_scratch_folders_are_removed(spark, tmp_path):
+    with pytest.raises(ValueError):
+        Warehouse(spark, str(tmp_path)).drop_scratch(str(tmp_path))
+
+
+def test_replace_mode_is_refused_while_facts_use_members(spark, tmp_path):
     from starmart.plans.warehouse import LoadError
 
     source = write_source(spark, str(tmp_path / "src"), golden_lines(), [golden_file()])
