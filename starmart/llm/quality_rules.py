@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs keep false rejections under control.
 
 A rule rejects a document when one of its measures exceeds a cutoff. Cutoffs
-are selected for each stratum on labelled documents: a cutoff is certified if
-the documents labelled good that it rejects are so few that, were the true
-rate of false rejections above the limit, an exact binomial test would show it.
-Cutoffs of one rule are tested from the loosest on until one fails, which needs
-no correction; over rules and strata the error probability is divided
-(Bonferroni). Of the certified cutoffs a rule takes the one that gains most.
+are selected for each stratum on labelled documents that pass the base rules.
+All rules are tightened together, step by step. A step is certified if the
+documents labelled good that any rule rejects there are so few that, were the
+true rate of false rejections above the limit, an exact binomial test would
+show it. Steps are tested from the loosest on until one fails, which needs no
+correction; only over strata is the error probability divided (Bonferroni).
+Up to the last certified step each rule takes the cutoff that gains most: a
+looser cutoff of one rule rejects no more than the step does.
+
+A test needs some hundred good documents. Strata with fewer are tested as one.
 """
 
 from __future__ import annotations
@@ -16,24 +20,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.arrays import RunHashes, byte_codes, not_space, row_of, text_slices, window_starts, word_bounds
 from starmart.llm.repeats import covered
-from starmart.llm.tables import texts_of, with_columns
+from starmart.llm.tables import Scratch, texts_of, with_columns
 from starmart.operators.joins import broadcast_if_small
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: What a rule looks at, each from 0 up; more is worse.
+#: Documents for which this holds fail, whatever the cutoffs.
+BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
+
+#: What a rule looks at, each from 0 up; more is worse. As the rules share the
+#: cutoffs, each is scaled to stay under about 0.2 in ordinary prose.
 RULES = {
     "symbols": "n_symbols / greatest(n_words, 1)",
     "long_words": "word_chars / greatest(n_words, 1) / 40",
     "repeats": "n_repeat_words / greatest(n_words, 1)",
     "copied_lines": "n_dup_lines / greatest(n_words, 1) * 10",
-    "shortness": "10 / greatest(n_words, 1)",
+    "shortness": "2 / greatest(n_words, 1)",
 }
 #: Cutoffs to try, the loosest first.
 CUTOFFS = [round(0.9 * 0.82**i, 4) for i in range(24)]
@@ -97,37 +105,78 @@ def too_many_tail(n: int, rejected: int, rate: float) -> float:
     return min(1.0, math.fsum(map(math.exp, logs)))
 
 
+def least_good(tests: int, limit: float, error: float) -> int:
+    """How many good documents certify a step that rejects none of them, if ``tests`` share the error."""
+    return math.ceil(math.log(error / tests) / math.log1p(-limit))
+
+
+def strata_alone(sizes: list[int], others: int, limit: float, error: float) -> int:
+    """How many of the largest strata are tested by themselves; all others are pooled.
+
+    ``sizes``: good documents of each large stratum, in descending order;
+    ``others``: those of all smaller ones. The smallest strata join the pool
+    until the pool and each stratum outside it have enough.
+    """
+    alone = len(sizes)
+    while alone:
+        least = least_good(alone + (others > 0), limit, error)
+        if sizes[alone - 1] >= least and (not others or others >= least):
+            break
+        alone -= 1
+        others += sizes[alone]
+    return alone
+
+
+def _best_cutoffs(good: dict[str, np.ndarray], bad: dict[str, np.ndarray], limit: float, error: float) -> dict[str, float]:
+    """Cutoffs of the rules that are of use, from the documents that each step is the first to reject."""
+    n, rejected, steps = int(good["any"].sum()), np.cumsum(good["any"]), 0
+    while steps < len(CUTOFFS) and rejected[steps] < limit * n and too_many_tail(n, int(rejected[steps]), limit) <= error:
+        steps += 1
+    best = {}
+    for rule in RULES if steps else ():
+        gain = np.cumsum(bad[rule] - 10 * good[rule])[:steps]
+        if gain.max() > 0:
+            best[rule] = CUTOFFS[int(gain.argmax())]  # the loosest of equals
+    return best
+
+
 def select_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, limit: float = 0.01, error: float = 0.05) -> DataFrame:
     """``stratum``, ``rule`` and ``cutoff`` of the rules that are certified and of use.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, NULL unknown).
     All rules of a stratum together reject at most ``limit`` of its good
-    documents, with probability 1 - ``error`` for all strata at once.
+    documents, with probability 1 - ``error`` for all strata at once; for
+    pooled strata this holds for the pool. A stratum without good documents
+    takes a rule only if all others have it, with the loosest of their cutoffs.
     """
+    spark = measured.sparkSession
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    holdout = measured.select("doc_id", F.col(stratum).alias("stratum"), *COUNTS).join(known, "doc_id")
-    values = F.explode(F.create_map(*[x for name, rule in RULES.items() for x in (F.lit(name), F.expr(rule))])).alias("rule", "value")
-    # Counts for the grid of cutoffs: how many good and bad documents lie between one cutoff and the next.
-    place = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c >= F.col("value")))
-    cells = holdout.select("stratum", "good", values).groupBy("stratum", "rule", place.alias("place")).agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") != 1).alias("bad"))
-    grid = cells.select("stratum", "rule").distinct().select("*", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("place", "cutoff"))
-    all_cells = cells.groupBy("stratum", "rule").agg(F.sum("good").alias("n"))
-    joined = (
-        grid.alias("g")
-        .join(cells.alias("c"), F.expr("g.stratum <=> c.stratum and g.rule = c.rule and c.place <= g.place"), "left")
-        .groupBy("g.stratum", "g.rule", "g.place", "g.cutoff")
-        .agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .alias("j")
-        .join(all_cells.alias("a"), F.expr("j.stratum <=> a.stratum and j.rule = a.rule"))
-        .select("j.*", "n")
-    )
-    tests = max(1, all_cells.count())
-    tail = F.udf(lambda n, k: too_many_tail(n, k, limit / len(RULES)) if n else 1.0, "double")
-    so_far = Window.partitionBy("stratum", "rule").orderBy("place")
-    certified = joined.withColumn("failed", F.max(tail("n", "good") > error / tests).over(so_far)).where("not failed")
-    gain = F.col("bad") - 10 * F.col("good")
-    best = certified.where(gain > 0).groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
-    return best
+    holdout = measured.where(f"not ({BASE_FAILED})").select("doc_id", F.col(stratum).alias("stratum"), *COUNTS).join(known, "doc_id", "left")
+    # The first step that rejects a document, for each rule and for any of them.
+    first = {name: F.expr(f"size(filter(array({', '.join(map(str, CUTOFFS))}), c -> c >= {rule}))") for name, rule in RULES.items()}
+    first["any"] = F.least(*first.values())
+    places = F.explode(F.create_map(*[x for name, place in first.items() for x in (F.lit(name), place)])).alias("rule", "place")
+    counts = holdout.select("stratum", "good", places).groupBy("stratum", "rule", "place").agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") != 1).alias("bad"))
+    cells = Scratch(spark, "quality-cutoffs").write(counts, "cells")
+
+    sizes = cells.where("rule = 'any'").groupBy("stratum").agg(F.sum("good").alias("n"))
+    large = sizes.where(F.col("n") >= least_good(1, limit, error)).orderBy(F.desc("n"), "stratum").collect()
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    alone = strata_alone([r.n for r in large], total - sum(r.n for r in large), limit, error)
+    own = spark.createDataFrame([(r.stratum, i) for i, r in enumerate(large[:alone])], T.StructType([cells.schema["stratum"], T.StructField("own", T.IntegerType())]))
+    pool, no_good = alone, -1
+    member = F.when(F.col("n") == 0, no_good).otherwise(F.coalesce("own", F.lit(pool))).alias("member")
+    strata = sizes.alias("s").join(F.broadcast(own.alias("o")), F.expr("s.stratum <=> o.stratum"), "left").select("s.stratum", member)
+
+    good, bad = ({i: {rule: np.zeros(len(CUTOFFS) + 1, np.int64) for rule in first} for i in range(alone + 1)} for _ in range(2))
+    by_group = cells.alias("c").join(strata.alias("s"), F.expr("c.stratum <=> s.stratum")).where(F.col("member") != no_good)
+    for r in by_group.groupBy("member", "rule", "place").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect():
+        good[r.member][r.rule][r.place], bad[r.member][r.rule][r.place] = r.good, r.bad
+    tested = [i for i in good if good[i]["any"].any()]
+    best = {i: _best_cutoffs(good[i], bad[i], limit, error / len(tested)) for i in tested}
+    best[no_good] = {rule: max(best[i][rule] for i in tested) for rule in RULES if tested and all(rule in best[i] for i in tested)}
+    chosen = spark.createDataFrame([(i, rule, cutoff) for i, rules in best.items() for rule, cutoff in rules.items()], "member int, rule string, cutoff double")
+    return strata.join(F.broadcast(chosen), "member").select("stratum", "rule", "cutoff")
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
@@ -138,7 +187,7 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFr
     rejected = F.lit(False)
     for name, rule in RULES.items():
         rejected = rejected | F.coalesce(F.expr(rule) > F.col(f"_{name}"), F.lit(False))
-    base = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    base = F.expr(BASE_FAILED)
     return joined.withColumns({"base_failed": base, "kept": ~base & ~rejected}).drop("_stratum", *[f"_{r}" for r in RULES])
 
 
@@ -150,7 +199,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     repeats. ``kept``: not that, and no rule of the document's stratum rejects
     it. Texts are read twice, for the cutoffs and for the verdicts, and never
     shuffled. A NULL or empty text has no words and fails; a NULL stratum is
-    one of its own; without labels only the base rules hold.
+    one of its own; with fewer than 299 good documents in all, no cutoff can be
+    certified and only the base rules hold.
     """
     slim = measure(docs.select("doc_id", stratum, "text")).drop("text")
     return apply_rules(measure(docs.drop("base_failed", "kept")), select_cutoffs(slim, labels, stratum), stratum)

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from starmart.llm import toxicity
-from starmart.llm.quality_rules import judge_quality, measure, select_cutoffs, too_many_tail
+from starmart.llm.quality_rules import judge_quality, measure, select_cutoffs, strata_alone, too_many_tail
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa é".split()
 
@@ -48,10 +48,38 @@ def test_cutoffs_spare_good_documents(spark):
     rules = select_cutoffs(measure(docs), labels, "lang", limit=0.05).collect()
     assert {(r.stratum, r.rule) for r in rules} == {(None, "symbols")}
     got = judge_quality(docs, labels).groupBy("kept").count().collect()
-    assert {r.kept: r["count"] for r in got} == {True: 8000}  # 1 percent over five rules is not certified by 2,000 documents
+    assert {r.kept: r["count"] for r in got} == {True: 6000, False: 2000}
     assert judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_few_labels_reject_bad_documents(spark):
+    """Made-up documents; of each language a tenth is full of signs. Only "en" has enough labels for a test of its own."""
+    pick = random.Random(10)
+    rows, labels = [], []
+    for lang, n, labelled in (("en", 600, True), ("es", 350, True), (None, 150, True), ("xx", 100, False)):
+        for i in range(n):
+            bad = i % 10 == 0
+            words = [pick.choice(WORDS) + "#" * (bad and pick.random() < 0.6) for _ in range(pick.randrange(10, 80))]
+            words = [w + str(pick.randrange(99)) for w in words]
+            rows.append((len(rows), " ".join(words), lang, bad))
+            if labelled:
+                labels.append((len(rows) - 1, int(not bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, bad boolean")
+    got = judge_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int")).where("not base_failed").collect()
+    for lang in ("en", "es", None, "xx"):
+        of = [r for r in got if r.lang == lang]
+        assert sum(r.kept for r in of if r.bad) <= 0.2 * sum(r.bad for r in of)
+        assert sum(not r.kept for r in of if not r.bad) <= 0.01 * len(of)
+
+
+def test_small_strata_are_pooled():
+    assert strata_alone([2027, 498, 493, 312], 0, 0.01, 0.05) == 2
+    assert strata_alone([5000, 4000], 0, 0.01, 0.05) == 2
+    assert strata_alone([5000, 4000], 10, 0.01, 0.05) == 1
+    assert strata_alone([310], 0, 0.01, 0.05) == 1
+    assert strata_alone([], 100, 0.01, 0.05) == 0
+
+
 def toxic_rows(n, seed):
     """Made-up documents; every fifth holds insults."""
     pick = random.Random(seed)
