@@ -7,7 +7,7 @@ import re
 import pytest
 
 from starmart.llm import vector_search
-from starmart.llm.license_scan import BASE_PHRASES, scan_licenses
+from starmart.llm.license_scan import BASE_PHRASES, LICENCE_WORDS, scan_licenses, templates
 from starmart.llm.vector_search import nearest_vectors
 
 
@@ -55,3 +55,32 @@ def test_places_match_brute_force(spark):
         assert 0 <= r.score <= 1 and (r.score > 0.999 or not r.labels)
     assert "epl" in {x for r in got.values() for x in r.labels.split(",")}
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+#: Made-up files around licence notices as they are found, with the labels they should get.
+NOTICES = [
+    ("Permission to use, copy, modify, and distribute this software", "isc"),
+    ("// SPDX-License-Identifier: Apache-2.0", "apache"),
+    ("# SPDX-License-Identifier: GPL-2.0-only", "gpl"),
+    ("under the GNU General Public Licence", "gpl"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the author be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:", "zlib"),
+    ("This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary", "unlicense"),
+    ("Redistribution and use of this software in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd"),
+    ("Permission is granted to anyone who asks. This software is provided to any purpose and the authors use it.", ""),
+    ("The permission to use the public library is free; copy and modify nothing.", ""),
+]
+
+
+def test_notices_are_labelled(spark):
+    rows = [(i, text) for i, (text, _) in enumerate(NOTICES)]
+    rows += [(100 + i, "word of the file " * 30 + text + " and more of it" * 30) for i, (text, _) in enumerate(NOTICES)]
+    rows += [(1000 + i, "the use of this and that") for i in range(50)]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (_, label) in enumerate(NOTICES):
+        assert (got[i].labels, got[100 + i].labels) == (label, label)
+        assert got[i].score >= 0.75 or not label
+
+
+def test_every_template_has_a_licence_word():
+    for _, _, keys, *_ in templates():
+        assert set(" ".join(keys).split()) & set(LICENCE_WORDS)
