@@ -45,8 +45,13 @@ def _contexts(width: int):
 
 
 def _context_keys(x: Items) -> np.ndarray:
-    """32 bits of the anchor and 32 bits of the context's hash."""
-    return (x.key >> np.uint64(32) << np.uint64(32)) | (x.hashes.of(x.start, x.end) >> np.uint64(32))
+    """The hash of each context, which also tells its anchor: equal contexts have equal ones."""
+    return x.hashes.of(x.start, x.end)
+
+
+def _anchors(x: Items) -> pa.Array:
+    """32 bits of each context's anchor; they only tell which contexts are sorted together."""
+    return pa.array((x.key >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 class BlindTrie:
@@ -145,14 +150,14 @@ def sorted_suffixes(text: np.ndarray, at: np.ndarray, within: np.ndarray, depth:
     return order, new
 
 
-def _earlier_spans(keys: np.ndarray, firsts: np.ndarray, contexts: list[bytes], width: int) -> pa.RecordBatch:
+def _earlier_spans(anchors: np.ndarray, keys: np.ndarray, firsts: np.ndarray, contexts: list[bytes], width: int) -> pa.RecordBatch:
     """Where each context holds strings that another context around its anchor has from an earlier document."""
     size = np.array([len(x) for x in contexts], np.int64)
     begin = np.cumsum(size) - size
     n = size - width + 1
     owner = np.repeat(np.arange(len(size)), n)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-    order, new = sorted_suffixes(np.frombuffer(b"".join(contexts), np.uint8), begin[owner] + offset, keys[owner] >> 32, width)
+    order, new = sorted_suffixes(np.frombuffer(b"".join(contexts), np.uint8), begin[owner] + offset, anchors[owner], width)
     lowest = np.minimum.reduceat(firsts[owner[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
     holder = np.empty(len(owner), np.int64)
     holder[order] = lowest
@@ -165,21 +170,22 @@ def _earlier_spans(keys: np.ndarray, firsts: np.ndarray, contexts: list[bytes],
 
 
 def _sort_contexts(width: int):
-    """Sort the suffixes of the contexts around each anchor; rows come in the order of their keys."""
+    """Sort the suffixes of the contexts around each anchor; rows come in the order of their anchors."""
 
     def run(batches):
-        keys, firsts, contexts = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        anchors, keys, firsts, contexts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in batches:
+            anchors = np.r_[anchors, batch.column("anchor").to_numpy()]
             keys = np.r_[keys, batch.column("key").to_numpy()]
             firsts = np.r_[firsts, batch.column("first").to_numpy()]
             contexts += batch.column("context").to_pylist()
             if len(keys) >= SORTED_TOGETHER:
-                whole = int(np.searchsorted(keys >> 32, keys[-1] >> 32))
+                whole = int(np.searchsorted(anchors, anchors[-1]))
                 if whole:
-                    yield _earlier_spans(keys[:whole], firsts[:whole], contexts[:whole], width)
-                    keys, firsts, contexts = keys[whole:], firsts[whole:], contexts[whole:]
+                    yield _earlier_spans(anchors[:whole], keys[:whole], firsts[:whole], contexts[:whole], width)
+                    anchors, keys, firsts, contexts = anchors[whole:], keys[whole:], firsts[whole:], contexts[whole:]
         if len(keys):
-            yield _earlier_spans(keys, firsts, contexts, width)
+            yield _earlier_spans(anchors, keys, firsts, contexts, width)
 
     return run
 
@@ -249,14 +255,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     def spans_of(batches):
         for batch in batches:
             for x in contexts_of(batch):
-                yield span_rows(batch, x, _context_keys(x))
+                yield with_columns(span_rows(batch, x, _context_keys(x)), {"anchor": _anchors(x)})
 
-    found = work.write(slim.mapInArrow(spans_of, SPANS), "contexts")
-    firsts = work.write(first_holders(found), "firsts")
+    found = work.write(slim.mapInArrow(spans_of, f"{SPANS}, anchor int"), "contexts")
+    firsts = work.write(found.groupBy("key").agg(F.min("_id").alias("first"), F.min("anchor").alias("anchor")), "firsts")
 
-    anchor = F.shiftright("key", 32)
-    around = firsts.groupBy(anchor.alias("anchor")).agg(F.count("*").alias("n")).where("n > 1")
-    shared = work.write(firsts.withColumn("anchor", anchor).join(around, "anchor"), "shared")
+    around = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = work.write(firsts.join(around, "anchor"), "shared")
     named = sketches.count(shared, first_holder_keys, shared.count(), least=1)
 
     def texts_of_contexts(batches):
@@ -268,14 +273,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
                 _, once = np.unique(pair, return_index=True)  # a text may repeat a context any number of times
                 x = x.where(once[named.may_hold(pair[once])])
                 texts = [x.values[a:b].tobytes() for a, b in zip(x.start.tolist(), x.end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_pydict({"key": _context_keys(x).view(np.int64), "first": ids[x.first + x.row], "context": pa.array(texts, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"key": _context_keys(x).view(np.int64), "first": ids[x.first + x.row], "context": pa.array(texts, pa.binary()), "anchor": _anchors(x)})
 
-    contexts = work.write(slim.mapInArrow(texts_of_contexts, "key long, first long, context binary"), "texts")
+    contexts = work.write(slim.mapInArrow(texts_of_contexts, "key long, first long, context binary, anchor int"), "texts")
     named.destroy()
     open_contexts.close()
     many = shared.where(F.col("n") > SORTED_TOGETHER).select("anchor").distinct()
-    contexts = contexts.withColumn("anchor", anchor)
-    few = contexts.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("key").select("key", "first", "context")
+    few = contexts.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "first", "context")
     spans = few.mapInArrow(_sort_contexts(width), "key long, first long, `from` int, `to` int")
     strings = contexts.join(many, "anchor", "left_semi").select("key", "first", "context").mapInArrow(_strings(width), "key long, _id long, context_key long, `from` int")
     more = strings.join(work.write(first_holders(strings), "first-strings"), "key").where(F.col("_id") > F.col("first")).select(F.col("context_key").alias("key"), "first", "from", (F.col("from") + width).alias("to"))

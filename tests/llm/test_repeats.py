@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from starmart.llm import suffix_dedup
+from starmart.llm.arrays import RunHashes, byte_codes
+from starmart.llm.repeats import Items
 from starmart.llm.window_dedup import drop_repeated_windows
 
 SCHEMA = "doc_id long, text string, key string, start int"
@@ -95,6 +97,15 @@ def test_strings_match_brute_force(spark, monkeypatch, width, together):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id]
 
 
+def test_contexts_around_one_anchor_stay_apart():
+    """Among 400,000 different ones, 32 bits would take some twenty pairs for equal."""
+    n = 400_000
+    data = np.frombuffer(b"".join(b"%08d" % i for i in range(n)), np.uint8)
+    at = np.arange(n) * 8
+    contexts = Items(0, np.r_[at, len(data)], np.arange(n), at, at + 8, np.full(n, 7, np.uint64), RunHashes(byte_codes()[data]), data)
+    assert len(np.unique(suffix_dedup._context_keys(contexts))) == n
+
+
 def test_strings_of_empty_table(spark):
     assert suffix_dedup.drop_repeated_strings(spark.createDataFrame([], SCHEMA), 16).count() == 0
 
