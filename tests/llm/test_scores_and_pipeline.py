@@ -107,6 +107,15 @@ def test_toxicity_without_labels(spark):
     assert toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int")).score(docs).first().score == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
+    """Made-up rows with repeated and missing ids."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(3, a), (1, a), (1, a), (2, a + " end"), (None, a), (None, b), (None, b), (None, b + " end"), (5, c), (5, d)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (1, "a"), (5, "c"), (5, "d")]
+
+
 def test_pipeline(spark, tmp_path):
     rows = toxic_rows(120, 2)
     rows += [(200, rows[1][1], "en", "src", 1), (201, "too short", "en", "src", 1), (202, None, None, None, None)]
