@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import toxicity
+from starmart.llm.collocations import find_collocations
 from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.license_scan import scan_licenses
 from starmart.llm.packing import pack_documents
@@ -82,3 +83,8 @@ def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word shingles agree to 85 percent."""
     return near_duplicate_groups(read(spark, folder, "documents"), words=4, percent=85)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return find_collocations(read(spark, folder, "documents"))
