@@ -22,7 +22,9 @@ from starmart.llm.suffix_dedup import drop_repeated_strings
 from starmart.llm.tables import read
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.vector_search import nearest_vectors
+from starmart.llm.web_archive import read_archive, write_archive
 from starmart.llm.window_dedup import drop_repeated_windows
+from starmart.sources.storage import new_run_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -88,3 +90,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
     return find_collocations(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to a new archive as WARC records, and what the archive says of each when read back."""
+    archive = new_run_folder(spark, "web-archive")
+    write_archive(read(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
