@@ -8,8 +8,9 @@ differ in at most t shingles, where t follows from their sizes, so with more
 than t blocks they agree in at least B - t of them. Documents of one size band
 use the same B, and each also uses the next larger band's, for partners there.
 
-Documents that share a block meet in a bucket. A second parity sketch of single
-bits prunes pairs there, by the same bound, and every bucket proposes only a
+Documents with equal sets are tied to the one with the smallest id first, which
+alone goes on. Those that share a block meet in a bucket. A second parity sketch of
+single bits prunes pairs there, by the same bound, and every bucket proposes only a
 spanning forest of what remains: as many pairs as documents at most. Proposed
 pairs are verified on their shingles. Where one fails, the forest may have
 hidden a link, so that bucket then proposes every pair that the links found so
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from starmart.llm import sketches
 from starmart.llm.arrays import RunHashes, byte_codes, lower_ascii, mix, not_space, row_of, text_slices, window_starts, word_bounds
 from starmart.llm.components import components
+from starmart.llm.shared_keys import shared_keys
 from starmart.llm.tables import Scratch, texts_of, with_columns
 
 #: 64-bit words of the bit sketch that prunes pairs; it tells most below 1,000 shingles.
@@ -124,31 +126,12 @@ def _signatures(words: int, percent: int):
     return run
 
 
-def _keys_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    yield batch.column("keys").flatten().to_numpy().view(np.uint64)
-
-
-def _shared_keys(sketch: sketches.Sketch):
-    """A row for each block of a document that another one may share."""
-
-    def run(batches):
-        for batch in batches:
-            lists = batch.column("keys")
-            key = lists.flatten().to_numpy()
-            row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            keep = sketch.may_hold(key.view(np.uint64))
-            rest = batch.drop_columns(["keys"]).take(pa.array(row[keep]))
-            yield with_columns(rest, {"key": pa.array(key[keep])})
-
-    return run
-
-
 class _Bucketed:
     """Rows in the order of their bucket's key, with the bound that a linked pair keeps."""
 
     def __init__(self, batches: list[pa.RecordBatch], percent: int):
         table = pa.Table.from_batches(batches).combine_chunks()
-        self.key, self.id, self.n, self.whole, self.root = (table[c].to_numpy() for c in ("key", "_id", "n", "whole", "root"))
+        self.key, self.id, self.n, self.root = (table[c].to_numpy() for c in ("key", "_id", "n", "root"))
         self.n = self.n.astype(np.int64)
         self.bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
         self.percent = percent
@@ -203,38 +186,25 @@ class _Bucketed:
 
 
 def _propose(percent: int, pairs_of: str):
-    """Pairs of each bucket, with whether both have the same shingles. Rows come in the order of key, whole and _id."""
+    """Pairs of each bucket. Rows come in the order of key."""
 
     def pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = _Bucketed(held, percent)
         i, j = getattr(rows, pairs_of)()
-        same = (rows.whole[i] == rows.whole[j]) & (rows.n[i] == rows.n[j])
-        return pa.RecordBatch.from_pydict({"key": rows.key[i], "a": np.minimum(rows.id[i], rows.id[j]), "b": np.maximum(rows.id[i], rows.id[j]), "same": same})
+        return pa.RecordBatch.from_pydict({"key": rows.key[i], "a": np.minimum(rows.id[i], rows.id[j]), "b": np.maximum(rows.id[i], rows.id[j])})
 
     def run(batches):
         held: list[pa.RecordBatch] = []
-        last = None
         for batch in batches:
-            key, whole, n = (batch.column(c).to_numpy() for c in ("key", "whole", "n"))
-            if not len(key):
-                continue
-            # Copies are tied to the one before them and held no longer: a bucket keeps different sets only.
-            ids = batch.column("_id").to_numpy()
-            before = last or (key[0] ^ 1, 0, 0, 0)
-            copy = (key == np.r_[before[0], key[:-1]]) & (whole == np.r_[before[1], whole[:-1]]) & (n == np.r_[before[2], n[:-1]])
-            earlier = np.r_[before[3], ids[:-1]][copy]
-            yield pa.RecordBatch.from_pydict({"key": key[copy], "a": np.minimum(earlier, ids[copy]), "b": np.maximum(earlier, ids[copy]), "same": np.ones(copy.sum(), bool)})
-            last = (key[-1], whole[-1], n[-1], ids[-1])
-            own = batch.filter(pa.array(~copy))
-            if not len(own):
+            if not len(batch):
                 continue
-            keys = own.column("key").to_numpy()
+            keys = batch.column("key").to_numpy()
             start = int(np.searchsorted(keys, keys[-1]))
             if start or (held and held[-1].column("key")[-1].as_py() != keys[-1]):
-                yield pairs([*held, own.slice(0, start)])
-                held = [own.slice(start)]
+                yield pairs([*held, batch.slice(0, start)])
+                held = [batch.slice(start)]
             else:
-                held.append(own)
+                held.append(batch)
         if held:
             yield pairs(held)
 
@@ -333,21 +303,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     slim = docs.select(F.col("doc_id").cast("long").alias("_id"), "text")
     known = slim.where("_id is not null")
     work = Scratch(docs.sparkSession, "jaccard-join")
-    signed = work.write(known.mapInArrow(_signatures(words, percent), "_id long, n int, whole long, sketch binary, keys array<long>"), "signatures")
+    every = known.mapInArrow(_signatures(words, percent), "_id long, n int, whole long, sketch binary, keys array<long>")
+    signed = work.write(every.withColumn("row", F.monotonically_increasing_id()), "signatures")
+    # One row for each different set; copies are summed up in each task before the shuffle.
+    firsts = work.write(signed.where("n > 0").groupBy("n", "whole").agg(F.min(F.struct("_id", "row")).alias("first"), F.count("*").alias("copies")), "firsts")
+    copies = signed.select("_id", "n", "whole").join(firsts.where("copies > 1"), ["n", "whole"]).select(F.col("first._id").alias("a"), F.col("_id").alias("b")).where("a <> b")
+    single = signed.select("row", "keys").join(firsts.select("first.row"), "row", "left_semi")
     blocks = signed.agg(F.sum(F.size("keys").cast("long"))).first()[0] or 0
-    keys = sketches.count(signed.select("keys"), _keys_in, blocks)
-    shared = signed.mapInArrow(_shared_keys(keys), "_id long, n int, whole long, sketch binary, key long")
+    shared = shared_keys(single, blocks).join(signed.select("row", "_id", "n", "sketch"), "row").drop("row")
+    shared = work.write(shared, "shared")
 
     def proposed(rows: DataFrame, pairs_of: str) -> DataFrame:
-        return rows.repartition("key").sortWithinPartitions("key", "whole", "n", "_id").mapInArrow(_propose(percent, pairs_of), "key long, a long, b long, same boolean").where("a <> b")
+        return rows.repartition("key").sortWithinPartitions("key", "n", "_id").mapInArrow(_propose(percent, pairs_of), "key long, a long, b long").where("a <> b")
 
     trees = work.write(proposed(shared.withColumn("root", F.col("_id")), "forest"), "trees")
-    pairs = work.write(trees.where("not same").select("a", "b").distinct(), "pairs")
+    pairs = work.write(trees.select("a", "b").distinct(), "pairs")
     sets = _shingles_of(pairs, known, words, work, "sets")
     # A document's pair with the smallest id comes first; it mostly settles the others, which then need no check.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     checked = work.write(_verified(nearest, sets, percent), "checked")
-    links = trees.where("same").select("a", "b").unionByName(checked.where("linked").select("a", "b")).distinct()
+    links = copies.unionByName(checked.where("linked").select("a", "b"))
     groups = components(links, work, "groups")
     rest = _between(pairs, groups).join(checked, ["a", "b"], "left_anti")
     others = work.write(_verified(rest, sets, percent), "others")
@@ -357,14 +332,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return components(stars.unionByName(links.where("linked").select("a", "b")), work, name)
 
     groups = joined(groups, others, "tree-groups")
-    failed = _between(trees.where("not same").select("a", "b", "key"), groups).select("key").distinct()
+    failed = _between(trees, groups).select("key").distinct()
     doubtful = shared.join(failed, "key", "left_semi").join(groups, "_id", "left").withColumn("root", F.coalesce("root", "_id"))
     more = proposed(doubtful, "unconnected").select("a", "b").distinct()
     more = work.write(_between(more, groups).join(checked.unionByName(others), ["a", "b"], "left_anti"), "more")
     if not more.isEmpty():
         late = work.write(_verified(more, _shingles_of(more, known, words, work, "late-sets"), percent), "late")
         groups = joined(groups, late, "all-groups")
-    keys.destroy()
     sizes = work.write(signed.select("_id", "n").join(groups, "_id", "left"), "result")
     for name in [x.rsplit("/", 1)[1] for x in work.made if not x.endswith("/result")]:
         work.drop(name)

@@ -107,12 +107,12 @@ def summed(top: np.ndarray, rest: np.ndarray | None, counts: np.ndarray | None =
     return top[at], None if rest is None else rest[at], total
 
 
-def _squeezed(values: np.ndarray) -> bytes:
+def squeezed(values: np.ndarray) -> bytes:
     """64-bit values byte by byte, so that unused high bytes cost nothing."""
     return pa.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
 
-def _restored(packed: bytes, n: int) -> np.ndarray:
+def restored(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
@@ -128,14 +128,14 @@ def blocks(keys: PhraseKeys, top: np.ndarray, rest: np.ndarray | None, quotient_
         yield pa.RecordBatch.from_pydict({
             "part": pa.array((quotient[at[i : i + 256]] | np.uint64(keys.words << 40)).view(np.int64)),
             "n": pa.array([b - a for a, b in spans], pa.int32()),
-            "remainders": pa.array([_squeezed(np.diff(top[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-            "more": pa.array([None if rest is None else _squeezed(rest[a:b]) for a, b in spans], pa.binary()),
-            "counts": pa.array([_squeezed(counts[a:b]) for a, b in spans], pa.binary()),
+            "remainders": pa.array([squeezed(np.diff(top[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "more": pa.array([None if rest is None else squeezed(rest[a:b]) for a, b in spans], pa.binary()),
+            "counts": pa.array([squeezed(counts[a:b]) for a, b in spans], pa.binary()),
         })
 
 
 def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
     """One block from the same block of several filters, each as ``(n, remainders, more, counts)``."""
-    top = np.concatenate([np.cumsum(_restored(p[1], p[0]), dtype=np.uint64) for p in parts])
-    rest = None if parts[0][2] is None else np.concatenate([_restored(p[2], p[0]) for p in parts])
-    return summed(top, rest, np.concatenate([_restored(p[3], p[0]).astype(np.int64) for p in parts]))
+    top = np.concatenate([np.cumsum(restored(p[1], p[0]), dtype=np.uint64) for p in parts])
+    rest = None if parts[0][2] is None else np.concatenate([restored(p[2], p[0]) for p in parts])
+    return summed(top, rest, np.concatenate([restored(p[3], p[0]).astype(np.int64) for p in parts]))
