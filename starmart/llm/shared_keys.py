@@ -21,9 +21,9 @@ from starmart.llm.phrase_filters import restored, squeezed
 #: Bits of a key that are compared.
 KEY_BITS = 48
 #: Keys that a task sorts at once.
-_HELD = 1 << 20
+_HELD = 1 << 18
 #: Keys in a block, about.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 def _sent(block_bits: int):
