@@ -4,7 +4,7 @@ A delivered line carries 17 text fields (plus an 18th when the line had one
 too many). Landing reads only files directly in the landing folder whose
 names end in ``.csv``, turns null tokens into NULL, converts each field to
 its raw type and refuses a whole file when any present value fails to
-convert or an extra field is filled. Other files land every line, repeats
+convert or a line has an extra field, whatever it holds. Other files land every line, repeats
 included.
 
 Lines are never shuffled by file: failures are aggregated per file
@@ -101,7 +101,7 @@ def _typed(field: str, text: Column) -> Column:
 
 
 def convert_lines(lines: DataFrame, tokens: list[str] | None = None) -> DataFrame:
-    """Typed raw columns plus ``bad_values``: fields that failed, and a filled extra field.
+    """Typed raw columns plus ``bad_values``: fields that failed, and an extra field, even an empty one.
 
     Each field of each line counts at most once. Columns other than the 17
     fields and the extra field (file path, line number, arrival) pass through.
@@ -114,7 +114,7 @@ def convert_lines(lines: DataFrame, tokens: list[str] | None = None) -> DataFram
     texts = lines.select(
         *keep,
         *[null_if_token(F.col(c), tokens).alias(f"_x_{c}") for c in schemas.RAW_FIELDS],
-        null_if_token(extra, tokens).alias("_x_extra"),
+        extra.alias("_x_extra"),
     )
     texts = with_parsed_time(texts, "_x_time", "time")
     typed = texts.select(

@@ -267,3 +267,18 @@ def total_quantiles(fact: DataFrame, product_dim: DataFrame, accuracy: int = 10_
     return agg.select(
         "product_line", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def like_for_like_sales(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Sales per month and a year earlier, over the branches with fact rows in both months.
+
+    The fact is summed to one row per branch and month before anything is
+    compared, so branches that opened or closed in between take no part.
+    """
+    dated = join_dimension(fact.select("date_id", "branch_id", "total"), date_dim.where("full_date is not null"), "date_id", ["full_date"])
+    months = dated.groupBy("branch_id", F.trunc("full_date", "month").alias("month")).agg(_sum_total("sales"))
+    earlier = months.select("branch_id", F.add_months("month", 12).alias("month"), F.col("sales").alias("sales_year_before"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,10)").alias(c) for c in ("sales", "sales_year_before")]
+    both = months.join(earlier, ["branch_id", "month"]).groupBy("month").agg(F.count("*").alias("branches"), *sums)
+    ratio = F.when(F.col("sales_year_before") != 0, F.col("sales").cast("double") / F.col("sales_year_before").cast("double"))
+    return both.select("month", "branches", "sales", "sales_year_before", ratio.alias("ratio"))

@@ -86,7 +86,7 @@ FROM (
         CASE WHEN p."gross_margin_percentage" IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE p."gross_margin_percentage" END AS "gross_margin_percentage",
         CASE WHEN p."gross_income" IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE p."gross_income" END AS "gross_income",
         CASE WHEN p."rating" IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE p."rating" END AS "rating",
-        CASE WHEN p."extra_field" IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE p."extra_field" END AS "extra_field"
+        p."extra_field" AS "extra_field"
         FROM pos_rows p
         JOIN feed_files f ON f.file_path = p.file_path
         WHERE f.folder = 'incoming' AND suffix(f.file_name, '.csv')
