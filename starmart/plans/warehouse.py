@@ -270,16 +270,12 @@ def unseen_invoices(
     return firsts.join(fact.select("invoice_id"), "invoice_id", "left_anti")
 
 
-def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) -> tuple[LoadReport, DataFrame]:
-    """Append one fact row per invoice the fact lacks; return the counts and the new rows.
-
-    New rows go to the run's scratch folder first; keys are checked there
-    and only then appended, so a refused or interrupted load writes nothing.
-    """
-    wh.ensure(["sales_fact"])
+def new_fact_rows(
+    wh: Warehouse, raw: DataFrame, fact: DataFrame, cleaner: Cleaner | None = None
+) -> tuple[LoadReport, DataFrame]:
+    """One checked row per invoice of ``raw`` that ``fact`` lacks, in the run's scratch folder."""
     wide = cleaned_wide(raw, cleaner or label_cleaner(wh, raw))
     dims = {s.name: broadcast_if_small(wh.read(s.table)) for s in schemas.DIMENSIONS}
-    fact = wh.read("sales_fact")
     report = LoadReport()
     report.counts["fact_before"] = fact.count()
 
@@ -296,11 +292,22 @@ def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) ->
     if not problems.isEmpty():
         raise LoadError("fact load refused: key checks failed")
     report.counts["fact_inserted"] = new_rows.count()
-    new_rows.write.mode("append").parquet(wh.path("sales_fact"))
     report.counts["fact_after"] = report.counts["fact_before"] + report.counts["fact_inserted"]
     return report, new_rows
 
 
+def load_fact(wh: Warehouse, raw: DataFrame, cleaner: Cleaner | None = None) -> tuple[LoadReport, DataFrame]:
+    """Append one fact row per invoice the fact lacks; return the counts and the new rows.
+
+    New rows go to the run's scratch folder first; keys are checked there
+    and only then appended, so a refused or interrupted load writes nothing.
+    """
+    wh.ensure(["sales_fact"])
+    report, new_rows = new_fact_rows(wh, raw, wh.read("sales_fact"), cleaner)
+    new_rows.write.mode("append").parquet(wh.path("sales_fact"))
+    return report, new_rows
+
+
 def table_counts(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
     """One row per table with its current row count."""
     rows = [(t, wh.read(t).count() if wh.exists(t) else 0) for t in tables or schemas.ALL_TABLES]
