@@ -31,7 +31,7 @@ from starmart.llm import sketches
 from starmart.llm.arrays import RunHashes, byte_codes, lower_ascii, mix, not_space, row_of, text_slices, window_starts, word_bounds
 from starmart.llm.components import components
 from starmart.llm.shared_keys import shared_keys
-from starmart.llm.tables import Scratch, texts_of, with_columns
+from starmart.llm.tables import Scratch, release_memory, texts_of
 
 #: 64-bit words of the bit sketch that prunes pairs; it tells most below 1,000 shingles.
 SKETCH_WORDS = 8
@@ -111,6 +111,7 @@ def _fixed(rows: np.ndarray) -> pa.Array:
 
 def _signatures(words: int, percent: int):
     def run(batches):
+        release_memory()
         for batch in batches:
             ids = batch.column("_id").to_numpy()
             for first, sizes, hashes in shingle_sets(batch, words):
@@ -220,6 +221,7 @@ def _sets_of(sketch: sketches.Sketch, words: int):
     """Shingle sets of the documents that the sketch names."""
 
     def run(batches):
+        release_memory()
         for batch in batches:
             ids = batch.column("_id").to_numpy()
             wanted = np.flatnonzero(sketch.may_hold(mix(ids.view(np.uint64))))

@@ -165,8 +165,8 @@ def held_earlier(found: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def spans_by_row(removed: DataFrame) -> DataFrame:
-    """All removed spans of a row in two lists, ``starts`` and ``ends``; as long as its text at most."""
-    return removed.groupBy("_id", "_mark").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    """All removed spans of a row in two lists, ``_starts`` and ``_ends``; as long as its text at most."""
+    return removed.groupBy("_id", "_mark").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
@@ -178,7 +178,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
 def row_spans(batch: pa.RecordBatch, first: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The spans of the rows from ``first`` on, counted from the slice's first value."""
     out = []
-    for name in ("starts", "ends"):
+    for name in ("_starts", "_ends"):
         lists = batch.column(name).slice(first, len(before) - 1)
         lengths = np.array(lists.value_lengths().fill_null(0), np.int64)
         out.append(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(before[:-1], lengths))

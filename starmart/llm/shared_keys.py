@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.phrase_filters import restored, squeezed
+from starmart.llm.tables import release_memory
 
 #: Bits of a key that are compared.
 KEY_BITS = 48
@@ -45,6 +46,7 @@ def _sent(block_bits: int):
             })
 
     def run(batches):
+        release_memory()
         held, n = [], 0
         for batch in batches:
             lists = batch.column("keys")

@@ -227,7 +227,7 @@ def _cut(with_text: bool):
             new = {k: pa.array(v, pa.string() if k == "kept_sha256" else pa.int64()) for k, v in out.items()}
             if with_text:
                 new["text"] = pa.array(kept_texts, pa.string())
-            yield with_columns(batch, new, ("_id", "_mark", "starts", "ends"))
+            yield with_columns(batch, new, ("_id", "_mark", "_starts", "_ends"))
 
     return run
 
@@ -298,9 +298,9 @@ def drop_repeated_strings(docs: DataFrame, width: int = 50, with_text: bool = Tr
     )
     settled = open_contexts.settled.select("_id", "_mark", F.array(F.struct("start", "end")).alias("spans"))
     by_row = removed.unionByName(settled).groupBy("_id", "_mark").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    spans = work.write(by_row.select("_id", "_mark", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "removed")
+    spans = work.write(by_row.select("_id", "_mark", F.col("spans.start").alias("_starts"), F.col("spans.end").alias("_ends")), "removed")
     for name in ("contexts", "firsts", "shared", "texts", "first-strings", "earlier", "settled"):
         work.drop(name)
     new = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([*keyed.drop("_id", "_mark").schema, *new, T.StructField("kept_sha256", T.StringType())])
-    return keyed.join(spans, ["_id", "_mark"], "left").select(*keyed.columns, "starts", "ends").mapInArrow(_cut(with_text), schema)
+    return keyed.join(spans, ["_id", "_mark"], "left").select(*keyed.columns, "_starts", "_ends").mapInArrow(_cut(with_text), schema)

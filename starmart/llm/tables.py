@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,6 +39,14 @@ def with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array], drop: tuple[st
     return pa.RecordBatch.from_pydict(columns | new)
 
 
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this Python worker used and freed: workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 class Scratch:
     """Parquet tables of one run under the shared folder; ``drop`` removes one that is no longer read."""
 

@@ -34,7 +34,7 @@ def _windows(width: int):
 
 
 def _cut(with_text: bool):
-    """Drop the words in ``starts`` to ``ends``; a kept word keeps the white space behind it."""
+    """Drop the words in ``_starts`` to ``_ends``; a kept word keeps the white space behind it."""
 
     def run(batches):
         for batch in batches:
@@ -58,7 +58,7 @@ def _cut(with_text: bool):
             new = {"n_words": np.concatenate(n_words or [[]]).astype(np.int64), "n_removed": np.concatenate(n_removed or [[]]).astype(np.int64), "kept_sha256": pa.array(digests, pa.string())}
             if with_text:
                 new["text"] = pa.array(kept_texts, pa.string())
-            yield with_columns(batch, {k: pa.array(v) for k, v in new.items()}, ("_id", "_mark", "starts", "ends"))
+            yield with_columns(batch, {k: pa.array(v) for k, v in new.items()}, ("_id", "_mark", "_starts", "_ends"))
 
     return run
 
@@ -101,4 +101,4 @@ def drop_repeated_windows(docs: DataFrame, width: int = 50, with_text: bool = Tr
     new = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_sha256", T.StringType())]
     schema = T.StructType([*keyed.drop("_id", "_mark").schema, *new])
     # with_columns puts a replaced text in its old place, as the schema has it
-    return keyed.join(spans, ["_id", "_mark"], "left").select(*keyed.columns, "starts", "ends").mapInArrow(_cut(with_text), schema)
+    return keyed.join(spans, ["_id", "_mark"], "left").select(*keyed.columns, "_starts", "_ends").mapInArrow(_cut(with_text), schema)

@@ -117,3 +117,10 @@ def test_suffixes_sort_as_their_text():
     strings = [text[i : i + 40].tobytes() for i in order]
     assert strings == sorted(strings)
     assert [i == 0 or strings[i] != strings[i - 1] for i in range(len(strings))] == new.tolist()
+
+
+@pytest.mark.parametrize("drop", [drop_repeated_windows, suffix_dedup.drop_repeated_strings])
+def test_columns_named_like_spans_stay(spark, drop):
+    rows = [(i, "the same words " * 30, i, "kept") for i in range(3)]
+    got = drop(spark.createDataFrame(rows, "doc_id long, text string, starts long, ends string")).collect()
+    assert sorted((r.doc_id, r.starts, r.ends, r.n_removed > 0) for r in got) == [(0, 0, "kept", False), (1, 1, "kept", True), (2, 2, "kept", True)]
