@@ -314,6 +314,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     blocks = signed.agg(F.sum(F.size("keys").cast("long"))).first()[0] or 0
     shared = shared_keys(single, blocks).join(signed.select("row", "_id", "n", "sketch"), "row").drop("row")
     shared = work.write(shared, "shared")
+    copies, counts = work.write(copies, "copies"), work.write(signed.select("_id", "n"), "counts")
+    work.drop("signatures")  # by far the largest table
 
     def proposed(rows: DataFrame, pairs_of: str) -> DataFrame:
         return rows.repartition("key").sortWithinPartitions("key", "n", "_id").mapInArrow(_propose(percent, pairs_of), "key long, a long, b long").where("a <> b")
@@ -341,7 +343,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     if not more.isEmpty():
         late = work.write(_verified(more, _shingles_of(more, known, words, work, "late-sets"), percent), "late")
         groups = joined(groups, late, "all-groups")
-    sizes = work.write(signed.select("_id", "n").join(groups, "_id", "left"), "result")
+    sizes = work.write(counts.join(groups, "_id", "left"), "result")
     for name in [x.rsplit("/", 1)[1] for x in work.made if not x.endswith("/result")]:
         work.drop(name)
     without_id = slim.where("_id is null").mapInArrow(_sizes(words), "_id long, n int").withColumn("root", F.lit(None).cast("long"))
