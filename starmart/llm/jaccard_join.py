@@ -213,8 +213,7 @@ def _propose(percent: int, pairs_of: str):
 
 
 def _ids_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for name in ("a", "b"):
-        yield mix(batch.column(name).to_numpy().view(np.uint64))
+    yield mix(batch.column("_id").to_numpy().view(np.uint64))
 
 
 def _sets_of(sketch: sketches.Sketch, words: int):
@@ -263,7 +262,9 @@ def _plausible(percent: int):
 
 def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, work: Scratch, name: str) -> DataFrame:
     """The shingle sets of the documents in ``pairs``."""
-    ids = sketches.count(pairs, _ids_in, 2 * pairs.count(), least=1)
+    # Pairs may be many times the documents, so the sketch is sized by the documents.
+    paired = work.write(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), f"{name}-ids")
+    ids = sketches.count(paired, _ids_in, paired.count(), least=1)
     sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, n long, parity binary, shingles array<long>"), name)
     ids.destroy()
     return sets
