@@ -12,7 +12,8 @@ Documents with equal sets are tied to the one with the smallest id first, which
 alone goes on. Those that share a block meet in a bucket. A second parity sketch of
 single bits prunes pairs there, by the same bound, and every bucket proposes only a
 spanning forest of what remains: as many pairs as documents at most. Proposed
-pairs are verified on their shingles. Where one fails, the forest may have
+pairs are verified on their shingles, after a look at longer sketches that count
+shingles by hash: one that only one set has changes one count by one. Where one fails, the forest may have
 hidden a link, so that bucket then proposes every pair that the links found so
 far don't connect.
 """
@@ -35,6 +36,8 @@ from starmart.llm.tables import Scratch, release_memory, texts_of
 
 #: 64-bit words of the bit sketch that prunes pairs; it tells most below 1,000 shingles.
 SKETCH_WORDS = 8
+#: Counts of the sketch that proposed pairs must pass, at least; two fit a byte.
+COUNTS = 128
 
 
 @cache
@@ -104,6 +107,20 @@ def _bit_sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8).reshape(len(sizes), bits), axis=1)
 
 
+def _counted(sizes: np.ndarray, hashes: np.ndarray, cells: int) -> np.ndarray:
+    """A row of bytes for each set: how many shingles hash to each cell, modulo 16, cells of the upper half in the high bits."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(row * cells + (hashes & np.uint64(cells - 1)).astype(np.int64), minlength=len(sizes) * cells)
+    low, high = (counts & 15).astype(np.uint8).reshape(len(sizes), 2, cells // 2).swapaxes(0, 1)
+    return low | high << 4
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how much the counts of two sketches differ, the short way round: at most the shingles that only one set has."""
+    low, high = (a - b) & 15, ((a >> 4) - (b >> 4)) & 15
+    return (np.minimum(low, 16 - low) + np.minimum(high, 16 - high)).sum(axis=-1, dtype=np.int64)
+
+
 def _fixed(rows: np.ndarray) -> pa.Array:
     """Rows of bytes as a binary column."""
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
@@ -216,7 +233,7 @@ def _ids_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield mix(batch.column("_id").to_numpy().view(np.uint64))
 
 
-def _sets_of(sketch: sketches.Sketch, words: int):
+def _sets_of(sketch: sketches.Sketch, words: int, percent: int):
     """Shingle sets of the documents that the sketch names."""
 
     def run(batches):
@@ -227,45 +244,49 @@ def _sets_of(sketch: sketches.Sketch, words: int):
             batch = batch.take(pa.array(wanted))
             for first, sizes, hashes in shingle_sets(batch, words):
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), hashes.view(np.int64))
-                parity = [_parity(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
-                yield pa.RecordBatch.from_pydict({"_id": ids[wanted[first : first + len(sizes)]], "n": sizes.astype(np.int64), "parity": pa.array(parity, pa.binary()), "shingles": lists})
+                counts = [_long_sketch(x, percent) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
+                yield pa.RecordBatch.from_pydict({"_id": ids[wanted[first : first + len(sizes)]], "n": sizes.astype(np.int64), "counts": pa.array(counts, pa.binary()), "shingles": lists})
 
     return run
 
 
-def _parity(hashes: np.ndarray) -> bytes:
-    """A bit sketch with two to four bits for each shingle."""
-    size = max(64, 1 << (2 * len(hashes)).bit_length())
-    flips = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size)
-    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+def _long_sketch(hashes: np.ndarray, percent: int) -> bytes:
+    """Enough counts for a set's size that sets without common shingles differ by about twice what linked ones may."""
+    allowed = 2 * (100 - percent) / (100 + percent)
+    cells = max(COUNTS, 1 << int(3 * allowed * allowed * len(hashes)).bit_length())
+    return _counted(np.array([len(hashes)]), hashes, cells).tobytes()
+
+
+def _halved(sketch: np.ndarray) -> np.ndarray:
+    """The sketch that half as many cells give."""
+    low, high = (((sketch & 15) + (sketch >> 4)) & 15).reshape(2, -1)
+    return low | high << 4
 
 
 def _plausible(percent: int):
-    """Drops pairs whose sketches differ in more bits than linked sets can; the larger sketch folds to the smaller."""
+    """Drops pairs whose sketches differ by more than linked sets can; the larger sketch folds to the smaller."""
 
     def run(batches):
         for batch in batches:
             keep = []
             for a, b, n in zip(*(batch.column(c).to_pylist() for c in ("of_a", "of_b", "n")), strict=True):
                 one, other = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-                while len(one) != len(other):
-                    if len(one) > len(other):
-                        one, other = other, one
-                    half = len(other) // 2
-                    other = other[:half] ^ other[half:]
-                apart = int(np.bitwise_count(one ^ other).sum(dtype=np.int64))
-                keep.append((100 + percent) * apart <= (100 - percent) * n)
+                while len(one) > len(other):
+                    one = _halved(one)
+                while len(other) > len(one):
+                    other = _halved(other)
+                keep.append((100 + percent) * int(_apart(one, other)) <= (100 - percent) * n)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, work: Scratch, name: str) -> DataFrame:
+def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, percent: int, work: Scratch, name: str) -> DataFrame:
     """The shingle sets of the documents in ``pairs``."""
     # Pairs may be many times the documents, so the sketch is sized by the documents.
     paired = work.write(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), f"{name}-ids")
     ids = sketches.count(paired, _ids_in, paired.count(), least=1)
-    sets = work.write(slim.mapInArrow(_sets_of(ids, words), "_id long, n long, parity binary, shingles array<long>"), name)
+    sets = work.write(slim.mapInArrow(_sets_of(ids, words, percent), "_id long, n long, counts binary, shingles array<long>"), name)
     ids.destroy()
     return sets
 
@@ -273,9 +294,9 @@ def _shingles_of(pairs: DataFrame, slim: DataFrame, words: int, work: Scratch, n
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with ``linked``: whether their shingle sets are similar enough; pairs that can't be are left out.
 
-    Sets are large, so only pairs that agree in a sketch a hundredth of their size get them.
+    Sets are large, so only pairs that agree in a much smaller sketch get them.
     """
-    small = [sets.select(F.col("_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"of_{c}")) for c in "ab"]
+    small = [sets.select(F.col("_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"of_{c}")) for c in "ab"]
     sketched = pairs.join(small[0], "a").join(small[1], "b").select("a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("n"))
     pairs = sketched.mapInArrow(_plausible(percent), "a long, b long").distinct()
     one, other = (sets.select(F.col("_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
@@ -323,7 +344,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     trees = work.write(proposed(shared.withColumn("root", F.col("_id")), "forest"), "trees")
     pairs = work.write(trees.select("a", "b").distinct(), "pairs")
-    sets = _shingles_of(pairs, known, words, work, "sets")
+    sets = _shingles_of(pairs, known, words, percent, work, "sets")
     # A document's pair with the smallest id comes first; it mostly settles the others, which then need no check.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     checked = work.write(_verified(nearest, sets, percent), "checked")
@@ -342,7 +363,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     more = proposed(doubtful, "unconnected").select("a", "b").distinct()
     more = work.write(_between(more, groups).join(checked.unionByName(others), ["a", "b"], "left_anti"), "more")
     if not more.isEmpty():
-        late = work.write(_verified(more, _shingles_of(more, known, words, work, "late-sets"), percent), "late")
+        late = work.write(_verified(more, _shingles_of(more, known, words, percent, work, "late-sets"), percent), "late")
         groups = joined(groups, late, "all-groups")
     sizes = work.write(counts.join(groups, "_id", "left"), "result")
     for name in [x.rsplit("/", 1)[1] for x in work.made if not x.endswith("/result")]:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from starmart.llm.jaccard_join import _block_keys, near_duplicate_groups, size_bands
+from starmart.llm.jaccard_join import _apart, _block_keys, _counted, _halved, near_duplicate_groups, size_bands
 
 SCHEMA = "doc_id long, text string, key string, n int"
 
@@ -73,6 +73,19 @@ def test_linked_sets_share_a_block(percent):
     assert all(-(-percent * high // 100) >= before for before, high in zip(low, low[1:], strict=False))
 
 
+def test_sketches_differ_by_no_more_than_the_sets():
+    pick = np.random.default_rng(4)
+    for n in (1, 30, 900, 5000):
+        both, one, other = (pick.integers(1, 1 << 63, m).astype(np.uint64) for m in (n, n // 8, n // 5))
+        a, b = np.r_[both, one], np.r_[both, other]
+        for cells in (128, 1024):
+            x, y = (_counted(np.array([len(s)]), s, cells)[0] for s in (a, b))
+            assert (n > 100) <= _apart(x, y) <= len(one) + len(other)
+            assert (_halved(x) == _counted(np.array([len(a)]), a, cells // 2)[0]).all()
+    strangers = [_counted(np.array([1500]), pick.integers(1, 1 << 63, 1500).astype(np.uint64), 256)[0] for _ in range(2)]
+    assert 180 * _apart(*strangers) > 20 * 3000
+
+
 def test_groups_of_odd_tables(spark):
     rows = [(1, "a b c d e f", "k", 1), (2, "a b c d e f", None, 1), (2, "a b c d e f", None, 1), (None, "a b c d e f", "k", 1), (3, None, "k", 1)]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
