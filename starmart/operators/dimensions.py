@@ -62,6 +62,11 @@ def max_id(dimension: DataFrame, id_column: str) -> int:
     return int(value) if value is not None else 0
 
 
+def lowest_ids(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row per key, with the lowest id where several members have it."""
+    return dimension.groupBy(*spec.keys).agg(F.min(spec.id_column).alias(spec.id_column))
+
+
 def new_members(staged: DataFrame, existing: DataFrame, spec: DimensionSpec, start_after: int) -> DataFrame:
     """Members of the staging slice that the dimension lacks, numbered after ``start_after``."""
     members = first_seen_members(staged, spec.keys, spec.attributes)

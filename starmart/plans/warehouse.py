@@ -5,7 +5,7 @@ and a failed run can simply be started again:
 
 * landing appends accepted files to ``raw_sales_data`` (not idempotent by
   design: delivering a file twice lands it twice);
-* staging replaces the seven ``stg_*`` tables from one snapshot of raw;
+* staging replaces the seven ``stg_*`` tables together, from one snapshot of raw;
 * dimensions gain only members they lack, numbered after the highest id;
 * the fact gains only invoices it lacks, never updating a row.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators import checks
-from starmart.operators.dimensions import max_id, new_members
+from starmart.operators.dimensions import lowest_ids, max_id, new_members
 from starmart.operators.facts import candidates, fact_rows, first_per_invoice, resolve_keys
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.landing import (
@@ -173,9 +173,17 @@ def label_cleaner(wh: Warehouse, raw: DataFrame) -> Cleaner:
 
 
 def stage_tables(
-    wh: Warehouse, raw: DataFrame, names: list[str] | None = None, cleaner: Cleaner | None = None
+    wh: Warehouse,
+    raw: DataFrame,
+    names: list[str] | None = None,
+    cleaner: Cleaner | None = None,
+    before_table: Callable[[str], None] | None = None,
 ) -> LoadReport:
-    """Replace the staging tables with slices of ``raw`` and count their rows while writing.
+    """Replace the staging tables with slices of ``raw`` and count their rows.
+
+    The tables change together once all are written; a refresh that stops
+    earlier changes none. ``before_table`` is called with the name of each
+    table before it is written; an error it raises stops the refresh.
 
     ``raw`` is resolved once, so every slice sees the same files; each slice
     reads only its own columns of the snapshot. The seven writes are
@@ -186,15 +194,23 @@ def stage_tables(
     if cleaner is None:
         cleaner = label_cleaner(wh, snapshot) if any(n in LABEL_SLICES for n in names) else clean_per_row
 
+    versions = wh.versions(names[0])
+    version = versions.begin()
+
     def write(name: str) -> Callable[[], int]:
+        target = versions.target(version, name)
+
         def run() -> int:
-            stage(snapshot, name, cleaner).write.mode("overwrite").parquet(wh.path(name))
-            return wh.read(name).count()
+            if before_table:
+                before_table(name)
+            stage(snapshot, name, cleaner).write.parquet(target)
+            return wh.spark.read.parquet(target).count()
 
         return run
 
     report = LoadReport()
     report.counts.update(in_parallel({name: write(name) for name in names}))
+    versions.publish(version)
     return report
 
 
@@ -275,7 +291,7 @@ def new_fact_rows(
 ) -> tuple[LoadReport, DataFrame]:
     """One checked row per invoice of ``raw`` that ``fact`` lacks, in the run's scratch folder."""
     wide = cleaned_wide(raw, cleaner or label_cleaner(wh, raw))
-    dims = {s.name: broadcast_if_small(wh.read(s.table)) for s in schemas.DIMENSIONS}
+    dims = {s.name: broadcast_if_small(lowest_ids(wh.read(s.table), s)) for s in schemas.DIMENSIONS}
     report = LoadReport()
     report.counts["fact_before"] = fact.count()
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.sources.versions import VersionedTables
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -65,23 +66,40 @@ class Warehouse:
     is. Reading such a table gives the base plus the rows this warehouse
     appended, so a load onto a large existing fact writes only its new rows
     and never copies or rewrites the old ones.
+
+    Tables that are replaced as a whole - staging, a corrected fact - lie in
+    versions: readers see the old tables until all new ones are written.
     """
 
     spark: SparkSession
     root: str
     base: dict[str, DataFrame] = field(default_factory=dict)
     _scratch: set[str] = field(default_factory=set, init=False, repr=False)
+    _versions: dict[str, VersionedTables] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, base: dict[str, DataFrame] | None = None) -> "Warehouse":
         return cls(spark, new_run_folder(spark, label), dict(base or {}))
 
+    def versions(self, table: str) -> VersionedTables:
+        """The versions of a table; the staging tables, which are joined line by line, share theirs."""
+        group = "staging" if table in schemas.STAGING_TABLES else table
+        return self._versions.setdefault(group, VersionedTables(self.spark, f"{self.root}/_versions/{group}"))
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return self.versions(table).path(table) or f"{self.root}/{table}"
+
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace a table, its base included, by rows that may come from the table itself."""
+        versions = self.versions(table)
+        version = versions.begin()
+        df.write.parquet(versions.target(version, table))
+        versions.publish(version)
+        return self.read(table)
 
     def read(self, table: str) -> DataFrame:
         own = self.spark.read.parquet(self.path(table)) if self.has_own(table) or table not in self.base else None
-        if table not in self.base:
+        if table not in self.base or self.versions(table).path(table):
             return own
         base = self.base[table]
         return base if own is None else base.unionByName(own.select(*base.columns))
