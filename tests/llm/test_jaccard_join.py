@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starmart.llm.jaccard_join import _apart, _block_keys, _counted, _halved, near_duplicate_groups, size_bands
+from starmart.llm.jaccard_join import _apart, _bit_sketches, _block_keys, _Bucketed, _counted, _halved, _long_sketch, near_duplicate_groups, size_bands
 
 SCHEMA = "doc_id long, text string, key string, n int"
 
@@ -91,3 +92,15 @@ def test_groups_of_odd_tables(spark):
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got) == [(0, 2, None), (1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3)]
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_buckets_propose_no_pair_that_counts_rule_out():
+    """Sets of some thousand shingles look alike in the short sketch; their counts tell them apart."""
+    pick = np.random.default_rng(8)
+    sets = [pick.integers(1, 1 << 63, 3000 + 200 * i).astype(np.uint64) for i in range(6)]
+    sets.append(np.r_[sets[0][:2900], sets[1][:100]])
+    n = len(sets)
+    columns = {"key": [7] * n, "_id": range(n), "n": [len(s) for s in sets], "root": range(n), "sketch": [_bit_sketches(np.array([len(s)]), s)[0].tobytes() for s in sets], "counts": [_long_sketch(s, 80) for s in sets]}
+    rows = _Bucketed([pa.RecordBatch.from_pydict({k: pa.array(list(v)) for k, v in columns.items()})], 80)
+    assert rows.near(1, np.array([2])).all()
+    assert [x.tolist() for x in rows.unconnected()] == [[0], [n - 1]]
