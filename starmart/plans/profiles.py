@@ -13,8 +13,7 @@ from starmart.sources.tables import read_feed, read_table
 
 def feed_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file: lines, repeats, doubled lines, invoices and sale date range."""
-    feed = read_feed(spark, source_dir)
-    return P.file_profile(feed.files, feed.lines)
+    return P.file_profile(read_table(spark, source_dir, "feed_files"), read_table(spark, source_dir, "pos_rows"))
 
 
 def doubled_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
