@@ -4,8 +4,9 @@ A cleaned row is a candidate when everything the key lookups need is
 present. Per invoice the first candidate in feed order wins; that choice is
 one grouped ``min`` over a struct that starts with the feed position, so the
 map-side partial aggregate collapses repeats of a hot invoice id before the
-shuffle. Keys are then resolved against the dimensions, which are small and
-joined by broadcast once their size is known.
+shuffle. Keys are resolved against the dimensions, which are small and joined
+by broadcast once their size is known. A load does so first, so that ids are
+shuffled instead of labels.
 """
 
 from __future__ import annotations
@@ -70,12 +71,14 @@ def candidates(wide: DataFrame) -> DataFrame:
     return wide.where(cond)
 
 
-def first_per_invoice(cands: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The first candidate of each invoice id in feed order."""
-    order = order or schemas.ORDER_COLUMNS
-    first = F.min(F.struct(F.struct(*order).alias("pos"), *[F.col(c) for c in FACT_FIELDS])).alias("_w")
+def first_per_invoice(
+    cands: DataFrame, order: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """The first candidate of each invoice id in feed order, with ``fields`` (the fact's labels and measures)."""
+    order, fields = order or schemas.ORDER_COLUMNS, fields or FACT_FIELDS
+    first = F.min(F.struct(F.struct(*order).alias("pos"), *[F.col(c) for c in fields])).alias("_w")
     return cands.groupBy("invoice_id").agg(first).select(
-        "invoice_id", *[F.col(f"_w.{c}").alias(c) for c in FACT_FIELDS], F.col("_w.pos").alias("_pos")
+        "invoice_id", *[F.col(f"_w.{c}").alias(c) for c in fields], F.col("_w.pos").alias("_pos")
     )
 
 
@@ -106,7 +109,8 @@ def fact_rows(resolved: DataFrame) -> DataFrame:
 
 def build_fact(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows of an empty warehouse from cleaned rows and the dimensions built from them."""
-    return fact_rows(resolve_keys(first_per_invoice(candidates(wide)), dims))
+    keyed = resolve_keys(candidates(wide), dims)
+    return fact_rows(first_per_invoice(keyed, fields=schemas.FACT_COLUMNS[1:]))
 
 
 def rejoin_staging(slices: dict[str, DataFrame]) -> DataFrame:
