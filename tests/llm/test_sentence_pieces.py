@@ -5,7 +5,7 @@ import random
 
 import sentencepiece
 
-from starmart.llm.sentence_pieces import encode_documents, encode_words
+from starmart.llm.sentence_pieces import SPACE, PieceLattice, encode_documents, encode_words
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SYLLABLES = ["th", "an", "er", "tion", "é", "ß", "a", "aa", "ing", "ou", ".", ",", "12", "\n", "The", "ñ"]
@@ -30,3 +30,18 @@ def test_documents_match_the_library(spark):
         assert r.ids == library.encode(texts[r.doc_id] or "")
         assert r.restored or texts[r.doc_id] == "▁x"
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_rare_words_go_through_the_lattice(spark, monkeypatch):
+    """No text is handed to the library, which only reads the model: a lattice without matches leaves single letters."""
+    texts = ["rare words", "  two  spaces", "漢字", "x" * 700]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "encode", None)
+    with open(FILE, "rb") as f:
+        lattice = PieceLattice(f.read())
+    monkeypatch.undo()
+    library = sentencepiece.SentencePieceProcessor(model_file=FILE)
+    words = [SPACE + "rare", SPACE * 3 + "two", SPACE + "漢字", SPACE + "x" * 700, *(SPACE * n + "an" for n in range(2, 40))]
+    assert lattice.encode(words) == [library.encode(w[1:]) for w in words]
+    assert [lattice.decode(library.encode(t)) for t in texts] == texts
+    assert {r.doc_id: r.ids for r in encode_documents(docs, FILE, 0).collect()} == {i: library.encode(t) for i, t in enumerate(texts)}
