@@ -20,3 +20,9 @@ def test_long_writes_leave_no_shuffle_files(spark, monkeypatch):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert written.count() == 1000
+
+
+def test_intermediate_tables_are_compressed_well(spark):
+    scratch = tables.Scratch(spark, "test")
+    scratch.write(spark.range(1000), "rows")
+    assert list(Path(scratch.folder.removeprefix("file:")).rglob("*.zstd.parquet"))
