@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from starmart.operators.facts import candidates, first_per_invoice
+from starmart import schemas
+from starmart.operators.facts import candidates, first_per_invoice, rejoin_staging
 from starmart.operators.landing import raw_typed_landing
 from starmart.operators.staging import cleaned_wide
 from starmart.plans import reports
@@ -72,3 +73,19 @@ def test_new_invoices_are_probed_against_the_fact_without_shuffling_it(spark, sf
     text = plan_text(unseen_invoices(spark.read.parquet(firsts_path), fact, bound=10))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+def test_staging_slices_are_dealt_out_once_to_be_rejoined(spark):
+    """Each of the seven slices is shuffled by line to reduce it; the joins need no further shuffle."""
+    held = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        slices = {t: spark.createDataFrame([], schemas.table_schema(t)) for t in schemas.STAGING_TABLES}
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            rejoin_staging(slices).explain()
+        assert buf.getvalue().count("Exchange hashpartitioning") == len(slices)
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
