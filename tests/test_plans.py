@@ -10,8 +10,8 @@ import pytest
 
 from starmart import schemas
 from starmart.operators.facts import candidates, first_per_invoice, rejoin_staging
-from starmart.operators.landing import raw_typed_landing
-from starmart.operators.staging import cleaned_wide
+from starmart.operators.landing import convert_lines, raw_typed_landing
+from starmart.operators.staging import cleaned_wide, labels_as_landed
 from starmart.plans import reports
 from starmart.sources.tables import read_feed
 
@@ -57,6 +57,13 @@ def test_first_row_per_invoice_aggregates_partially_before_the_shuffle(spark, sf
     assert "Window" not in text
 
 
+def test_a_filter_on_landed_rows_parses_the_time_once(spark, sf):
+    """The filter for complete rows moves below the conversion and repeats what it asks for."""
+    feed = read_feed(spark, sf)
+    complete = candidates(cleaned_wide(convert_lines(feed.lines), labels_as_landed)).select("invoice_id", "line_no")
+    assert complete._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 8
+
+
 def test_file_list_is_broadcast_to_the_lines(spark, sf):
     feed = read_feed(spark, sf)
     text = plan_text(raw_typed_landing(feed.lines, feed.files))
