@@ -28,11 +28,11 @@ def is_late() -> Column:
 
 
 def sales_rows(raw: DataFrame) -> DataFrame:
-    """Landed rows with a date and a cleaned branch and city, marked late or on time."""
+    """Landed rows with a date, branch and city, as written by the till, marked late or on time."""
     return raw.select(
         F.col("date").alias("full_date"),
-        clean_label("branch").alias("branch_name"),
-        clean_label("city").alias("city"),
+        F.col("branch").alias("branch_name"),
+        "city",
         F.col("sales"),
         F.col("file_arrived_at"),
         is_late().alias("late"),
@@ -47,12 +47,20 @@ PARTIALS = (
 
 
 def partial_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY).agg(
+    """Sums per day, branch and city. Labels are cleaned once per sum of a spelling, not once a row."""
+    spelled = rows.groupBy(*KEY).agg(
         F.count_if(~F.col("late")).alias("on_time_rows"),
         F.sum(F.when(~F.col("late"), F.col("sales"))).cast("decimal(38,10)").alias("on_time_sales"),
         F.count_if("late").alias("late_rows"),
         F.max("file_arrived_at").alias("newest_file"),
     )
+    cleaned = spelled.withColumns({c: clean_label(c) for c in ("branch_name", "city")})
+    return cleaned.groupBy(*KEY).agg(
+        F.sum("on_time_rows").alias("on_time_rows"),
+        F.sum("on_time_sales").cast("decimal(38,10)").alias("on_time_sales"),
+        F.sum("late_rows").alias("late_rows"),
+        F.max("newest_file").alias("newest_file"),
+    )
 
 
 def start_daily_sales_stream(spark: SparkSession, raw_path: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
