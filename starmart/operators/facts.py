@@ -6,7 +6,7 @@ one grouped ``min`` over a struct that starts with the feed position, so the
 map-side partial aggregate collapses repeats of a hot invoice id before the
 shuffle. Keys are resolved against the dimensions, which are small and joined
 by broadcast once their size is known. A load does so first, so that ids are
-shuffled instead of labels.
+shuffled instead of labels, and it shuffles only rows whose invoice recurs.
 """
 
 from __future__ import annotations
@@ -82,6 +82,34 @@ def first_per_invoice(
     )
 
 
+def recurring_invoices(ids: DataFrame, rows: int) -> DataFrame:
+    """Marks for the invoice ids that ``ids`` (about ``rows`` rows) holds more than once, as bitmaps to broadcast.
+
+    Ids are hashed to at most 2^28 marks, 32 MB. Every recurring id has its
+    mark; a few others share one with them.
+    """
+    marks = 1 << min(28, max(15, (8 * rows).bit_length()))
+    mark = F.pmod(F.col("hash"), F.lit(marks))
+    again = ids.groupBy(F.xxhash64("invoice_id").alias("hash")).agg(F.count("*").alias("n")).where("n > 1")
+    places = again.select(F.bitmap_bucket_number(mark).alias("range"), F.bitmap_bit_position(mark).alias("place"))
+    bitmaps = places.repartition("range").groupBy("range").agg(F.bitmap_construct_agg("place").alias("bitmap"))
+    return bitmaps.withColumn("marks", F.lit(marks))
+
+
+def split_by_recurrence(rows: DataFrame, recurring: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose invoice has no mark in ``recurring``, and the others. No row is shuffled."""
+    found = recurring.agg(F.max("marks")).first()[0]
+    if found is None:
+        return rows, rows.limit(0)
+    mark = F.pmod(F.xxhash64("invoice_id"), F.lit(found))
+    place = F.bitmap_bit_position(mark)
+    bitmaps = recurring.select(F.col("range").alias("_range"), F.col("bitmap").alias("_bitmap"))
+    marked = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(mark) == F.col("_range"), "left")
+    byte = F.conv(F.hex(F.substring("_bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    recurs = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(~recurs).select(*rows.columns), marked.where(recurs).select(*rows.columns)
+
+
 def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add the six dimension ids by matching keys, NULL equal to NULL.
 
@@ -167,6 +195,8 @@ __all__ = [
     "first_per_invoice",
     "ineligibility_reason",
     "null_safe_match",
+    "recurring_invoices",
     "rejoin_staging",
     "resolve_keys",
+    "split_by_recurrence",
 ]
