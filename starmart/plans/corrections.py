@@ -11,14 +11,14 @@ from starmart import schemas
 from starmart.operators import checks
 from starmart.operators import corrections as C
 from starmart.operators.dimensions import lowest_ids
-from starmart.operators.facts import candidates, fact_rows, resolve_keys
+from starmart.operators.facts import candidates, fact_rows, recurring_invoices, resolve_keys, split_by_recurrence
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.staging import cleaned_wide
 from starmart.plans.common import landed_rows, prior_warehouse
 from starmart.plans.dimensions import extend_onto_prior
 from starmart.plans.facts import load_onto_prior
 from starmart.plans.warehouse import LoadError, label_cleaner, raw_snapshot
-from starmart.sources.storage import Warehouse
+from starmart.sources.storage import Warehouse, save
 
 
 def apply_corrections(wh: Warehouse, raw: DataFrame) -> DataFrame:
@@ -30,13 +30,18 @@ def apply_corrections(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """
     wh.ensure(["sales_fact"])
     dims = {s.name: broadcast_if_small(lowest_ids(wh.read(s.table), s)) for s in schemas.DIMENSIONS}
-    last = C.last_per_invoice(candidates(cleaned_wide(raw, label_cleaner(wh, raw))))
-    current_path, changed_path = wh.scratch("current_versions"), wh.scratch("corrections")
-    fact_rows(resolve_keys(last, dims)).write.parquet(current_path)
+    cleaner = label_cleaner(wh, raw)
+    marks_path, current_path, changed_path = (wh.scratch(n) for n in ("recurring_invoices", "current_versions", "corrections"))
+    ids = raw.where("invoice_id is not null").select("invoice_id")
+    save(recurring_invoices(ids, raw.count()), marks_path)
+    # An invoice that comes once has no other version to be compared with.
+    once, again = (candidates(cleaned_wide(r, cleaner)) for r in split_by_recurrence(raw, wh.spark.read.parquet(marks_path)))
+    last = C.last_per_invoice(again)
+    save(fact_rows(resolve_keys(once, dims)).unionByName(fact_rows(resolve_keys(last, dims))), current_path)
     current = wh.spark.read.parquet(current_path)
     fact = wh.read("sales_fact")
     held = fact.join(broadcast_if_small(current.select("invoice_id")), "invoice_id", "left_semi")
-    C.changed_rows(current, held).write.parquet(changed_path)
+    save(C.changed_rows(current, held), changed_path)
     wh.drop_scratch(current_path)
     changed = wh.spark.read.parquet(changed_path)
     if not checks.fact_key_problems(changed, {s.table: wh.read(s.table) for s in schemas.DIMENSIONS}).isEmpty():
